@@ -10,7 +10,10 @@ since the previous centres, so convergence is exact: a converged fit has
 every row in its nearest centre's cluster and every centre at its rows' mean.
 
 Starting centres come from k-means++ seeding on a bounded, seeded sample of
-the rows (at most ``sample_size`` rows reach the driver).
+the rows (at most ``sample_size`` rows reach the driver, whatever the data
+size).  Each restart is first iterated on that sample, and only the best few
+candidates per ``k`` are refined on the full data, so the full-data passes
+start close to a local optimum and need only a few iterations.
 """
 
 from __future__ import annotations
@@ -73,6 +76,26 @@ def _kmeans_pp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarr
     return np.array(centres, dtype="float64")
 
 
+def _local_lloyd(points: np.ndarray, centres: np.ndarray, max_iter: int = MAX_ITER) -> tuple[np.ndarray, float]:
+    """Lloyd iterations on the driver-side sample only (bounded size)."""
+    c = centres.copy()
+    k, d = c.shape
+    sq = (points**2).sum(1)
+    prev = None
+    for _ in range(max_iter):
+        d2 = sq[:, None] - 2.0 * points @ c.T + (c**2).sum(1)[None, :]
+        a = d2.argmin(1)
+        if prev is not None and np.array_equal(a, prev):
+            break
+        prev = a
+        cnt = np.bincount(a, minlength=k)
+        sums = np.stack([np.bincount(a, weights=points[:, i], minlength=k) for i in range(d)], 1)
+        filled = cnt > 0
+        c[filled] = sums[filled] / cnt[filled, None]
+    d2 = ((points[:, None, :] - c[None, :, :]) ** 2).sum(-1)
+    return c, float(d2.min(1).sum())
+
+
 def _step_schema(d: int) -> str:
     sums = ", ".join(f"s{i} double" for i in range(d))
     return f"set_id int, cluster int, cnt long, {sums}, sse double, changed long"
@@ -201,15 +224,18 @@ def fit_kmeans_many(
     ks: Sequence[int],
     key: str,
     seed: int = 123,
-    restarts: int = 10,
-    sample_size: int = 20_000,
+    restarts: int = 20,
+    sample_size: int = 5_000,
+    refine: int = 5,
     max_iter: int = MAX_ITER,
 ) -> dict[int, KMeansModel]:
     """Best of ``restarts`` k-means++ seeded fits for every ``k`` in ``ks``.
 
-    All fits share each pass over the data.  The best fit per ``k`` is the
-    lowest within-cluster sum of squares among converged fits without an
-    empty cluster.  Rows with a NULL feature must be removed by the caller.
+    Restarts are ranked on the sample; the ``refine`` best per ``k`` are
+    iterated on the full data, all fits sharing each pass.  The result per
+    ``k`` is the lowest full-data within-cluster sum of squares among
+    converged fits without an empty cluster.  Rows with a NULL feature must
+    be removed by the caller.
     """
     features = list(features)
     feats = df.select(*[F.col(f).cast("double").alias(f) for f in features]).persist(StorageLevel.MEMORY_AND_DISK)
@@ -219,10 +245,23 @@ def fit_kmeans_many(
     owner: dict[int, int] = {}
     sid = 0
     for k in ks:
+        if not len(points):
+            starts[sid], owner[sid] = np.zeros((k, len(features))), k
+            sid += 1
+            continue
+        local = []
         for r in range(restarts):
             rng = np.random.default_rng([seed, k, r])
-            starts[sid] = _kmeans_pp(points, min(k, max(len(points), 1)), rng) if len(points) else np.zeros((k, len(features)))
-            owner[sid] = k
+            local.append(_local_lloyd(points, _kmeans_pp(points, min(k, len(points)), rng), max_iter))
+        local.sort(key=lambda cand: cand[1])
+        kept: list[np.ndarray] = []
+        for centres, _ in local:
+            if len(kept) >= refine:
+                break
+            if not any(np.allclose(np.sort(centres, 0), np.sort(other, 0)) for other in kept):
+                kept.append(centres)
+        for centres in kept:
+            starts[sid], owner[sid] = centres, k
             sid += 1
     fits = lloyd(feats, features, starts, max_iter)
     feats.unpersist()

@@ -29,7 +29,9 @@ def split_hash(key: str, seed: str) -> Column:
     return F.md5(F.concat(F.lit(seed), F.col(key).cast("string")))
 
 
-def _row_at_ranks(hashed: DataFrame, key: str, ranks: Sequence[int]) -> dict[int, tuple[str, object]]:
+def _row_at_ranks(
+    hashed: DataFrame, key: str, ranks: Sequence[int], first_counts: dict[str, int] | None = None
+) -> dict[int, tuple[str, object]]:
     """The ``(hash, key)`` of the rows at the given 0-based ranks.
 
     Ranks are located without a global sort: rows are counted per hash
@@ -43,13 +45,16 @@ def _row_at_ranks(hashed: DataFrame, key: str, ranks: Sequence[int]) -> dict[int
     while pending:
         depth += _PREFIX
         prefixes = sorted({p for p, _ in pending.values()})
-        scope = hashed.where(F.substring("_h", 1, depth - _PREFIX).isin(prefixes)) if depth > _PREFIX else hashed
-        counts = {
-            r["_p"]: r["_c"]
-            for r in scope.groupBy(F.substring("_h", 1, depth).alias("_p"))
-            .agg(F.count(F.lit(1)).alias("_c"))
-            .collect()
-        }
+        if depth == _PREFIX and first_counts is not None:
+            counts = first_counts
+        else:
+            scope = hashed.where(F.substring("_h", 1, depth - _PREFIX).isin(prefixes)) if depth > _PREFIX else hashed
+            counts = {
+                r["_p"]: r["_c"]
+                for r in scope.groupBy(F.substring("_h", 1, depth).alias("_p"))
+                .agg(F.count(F.lit(1)).alias("_c"))
+                .collect()
+            }
         next_pending = {}
         small: dict[str, list[int]] = {}
         for rank, (prefix, offset) in pending.items():
@@ -102,11 +107,15 @@ def train_validate_test_split(
     all rows is needed; labelling is then a projection.
     """
     hashed = df.select(key, split_hash(key, seed).alias("_h"))
-    counts = hashed.groupBy(F.substring("_h", 1, _PREFIX).alias("_p")).agg(F.count(F.lit(1)).alias("_c"))
-    n = counts.agg(F.sum("_c")).first()[0] or 0
+    # At most 65,536 prefix counts: bounded whatever the row count.
+    counts = {
+        r["_p"]: r["_c"]
+        for r in hashed.groupBy(F.substring("_h", 1, _PREFIX).alias("_p")).agg(F.count(F.lit(1)).alias("_c")).collect()
+    }
+    n = sum(counts.values())
     sizes = split_sizes(n, test_share, validate_share)
     cut_ranks = [r for r in (sizes["test"] - 1, sizes["test"] + sizes["validate"] - 1) if r >= 0]
-    cuts = _row_at_ranks(hashed, key, sorted(set(cut_ranks))) if n else {}
+    cuts = _row_at_ranks(hashed, key, sorted(set(cut_ranks)), counts) if n else {}
     h, k = split_hash(key, seed), F.col(key)
     label = F.lit("train")
     if sizes["validate"] > 0:

@@ -88,12 +88,12 @@ class SalesSources:
 # ---------------------------------------------------------------- acquisition
 
 
-def _extract(src: SalesSources, sales: DataFrame) -> DataFrame:
+def _extract(src: SalesSources, sales: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Geolocated parcels joined to one or more chosen sales each."""
     parcels = src.properties.where(require_not_null("latitude", "longitude"))
     joined = parcels.join(sales, "parcelid", "inner")
     joined = keep_rows_of(joined, src.unique_properties, "parcelid")
-    return attach_lookups(joined, src.lookups()).select(*EXTRACT_COLUMNS)
+    return attach_lookups(joined, src.lookups()).select(*EXTRACT_COLUMNS, *(extra or []))
 
 
 def sales_in_year(predictions: DataFrame, year: int = 2017) -> DataFrame:
@@ -108,15 +108,19 @@ def last_sales(predictions: DataFrame) -> DataFrame:
     ).select("parcelid", "id", "logerror", "transactiondate", "loaded_at")
 
 
-def last_sales_extract(src: SalesSources, year: int = 2017) -> DataFrame:
+def last_sales_extract(src: SalesSources, year: int = 2017, keep_sale_id: bool = False) -> DataFrame:
     """Each geolocated parcel sold in ``year`` with its last sale of that year.
 
     The year filter comes first and is pushed to the scan; the last sale is a
     partial-aggregated max per parcel, so a parcel with many sales never
-    forms a hot sort.
+    forms a hot sort.  ``keep_sale_id`` adds the chosen sale's id as
+    ``sale_id``, which an incremental merge needs to break date ties.
     """
-    sales = last_sales(sales_in_year(src.predictions, year)).select("parcelid", "logerror", "transactiondate")
-    return _extract(src, sales)
+    sales = last_sales(sales_in_year(src.predictions, year)).select(
+        "parcelid", "logerror", "transactiondate", F.col("id").alias("sale_id")
+    )
+    extract = _extract(src, sales, extra=["sale_id"] if keep_sale_id else [])
+    return extract
 
 
 def pair_max_extract(src: SalesSources, year: int = 2017) -> DataFrame:
@@ -146,6 +150,66 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("num_rows")).where(F.col("num_rows") > 1)
 
 
+def with_predictions(src: SalesSources, predictions: DataFrame) -> SalesSources:
+    return SalesSources(src.properties, predictions, src.unique_properties, src.code_tables)
+
+
+# ------------------------------------------------- saved and merged extracts
+
+
+def cached_extract(spark: SparkSession, base_dir: str, location: str) -> DataFrame:
+    """The saved sales extract at ``location``, built and saved on a miss.
+
+    A hit reads only the saved copy, whatever the sources hold now."""
+    from tabprep.sources.store import cached
+
+    return cached(spark, location, lambda: last_sales_extract(SalesSources.load(spark, base_dir)))
+
+
+def export_extract_csv(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Write the sales extract as numbered, headered text and read it back."""
+    from tabprep.sources.delimited import read_numbered_csv, write_numbered_csv
+
+    extract = last_sales_extract(SalesSources.load(spark, base_dir))
+    write_numbered_csv(extract, path)
+    return read_numbered_csv(spark, path, extract.schema)
+
+
+def save_extract_before(src: SalesSources, location: str, cutoff) -> None:
+    """First run: the extract from sales loaded before ``cutoff``, saved keyed by parcelid."""
+    from tabprep.sources.store import CommittedTable
+
+    early = with_predictions(src, src.predictions.where(F.col("loaded_at") < F.lit(cutoff)))
+    table = CommittedTable(src.properties.sparkSession, location)
+    table.commit(last_sales_extract(early, keep_sale_id=True))
+
+
+def merge_sales_from(src: SalesSources, location: str, cutoff, year: int = 2017) -> DataFrame:
+    """Later run: upsert sales loaded at or after ``cutoff`` into the saved extract.
+
+    A parcel's row is replaced only when its new sale of ``year`` is later,
+    or as late with a greater id; new geolocated parcels are inserted; no row
+    is deleted.  Merging the same sales again changes nothing.
+    """
+    from tabprep.sources.store import CommittedTable
+
+    table = CommittedTable(src.properties.sparkSession, location)
+    saved = table.read()
+    late = with_predictions(src, src.predictions.where(F.col("loaded_at") >= F.lit(cutoff)))
+    candidates = last_sales_extract(late, year, keep_sale_id=True)
+    order = ["transactiondate", "sale_id"]
+    rest = [c for c in saved.columns if c not in order and c != "parcelid"]
+    merged = latest_per_key(saved.unionByName(candidates), "parcelid", order, rest).select(*saved.columns)
+    table.commit(merged)
+    return table.read()
+
+
+def saved_extract(spark: SparkSession, location: str) -> DataFrame:
+    from tabprep.sources.store import CommittedTable
+
+    return CommittedTable(spark, location).read().select(*EXTRACT_COLUMNS)
+
+
 # ---------------------------------------------------------------- preparation
 
 
