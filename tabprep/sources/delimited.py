@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 ROW_NUMBER = "_row_number"
 
 _OPTIONS = {
     "header": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -55,10 +54,30 @@ def write_numbered_csv(df: DataFrame, path: str) -> None:
     # Numbering needs the same rows in the same partitions twice: fix them.
     numbered = with_row_numbers(df.checkpoint(eager=True))
     header = numbered.select(F.col(ROW_NUMBER).alias(""), *df.columns)
-    header.write.options(**_OPTIONS).csv(path)
+    # On write the empty text becomes a quoted empty field; NULL stays bare.
+    header.write.options(**_OPTIONS).option("emptyValue", '""').csv(path)
+
+
+# The reader maps a bare empty field to NULL; a quoted empty field is read as
+# this marker and turned back into the empty text.
+_EMPTY_MARK = "\u0000"
 
 
 def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read text written by ``write_numbered_csv`` back with ``schema``."""
     full = StructType([StructField(ROW_NUMBER, LongType(), True), *schema.fields])
-    return spark.read.schema(full).options(**_OPTIONS).option("enforceSchema", "true").csv(path).drop(ROW_NUMBER)
+    raw = (
+        spark.read.schema(full)
+        .options(**_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
+        .option("enforceSchema", "true")
+        .csv(path)
+    )
+    cols = []
+    for f in schema.fields:
+        if isinstance(f.dataType, StringType):
+            c = F.col(f.name)
+            cols.append(F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return raw.select(*cols)
