@@ -39,6 +39,22 @@ CASES = {
     "table_shapes": properties.table_shapes,
     "customers_keyed": customers.load_customers_keyed,
     "split_customers": customers.split_customers,
+    "prepared_sales": property_sales.prepared_sales,
+    "split_prepared_sales": property_sales.split_prepared_sales,
+    "split_sizes": property_sales.split_sizes_prepared,
+    "remaining_nulls": property_sales.remaining_nulls_prepared,
+    "logerror_box_by_fips": property_sales.logerror_box_by_fips,
+    "logerror_box_by_bathroom_bin": property_sales.logerror_box_by_bathroom_bin,
+    "logerror_box_by_bedroom_bin": property_sales.logerror_box_by_bedroom_bin,
+    "taxamount_logerror_grid": property_sales.taxamount_logerror_counts,
+    "train_histograms": property_sales.train_column_histograms,
+    "mean_logerror_by_county": property_sales.mean_logerror_by_county,
+    "data_prep_customers": customers.data_prep_customers,
+    "trim_customer_outliers": customers.trim_customer_outliers,
+    "customer_outlier_distances": customers.customer_outlier_distances,
+    "outlier_summary_customers": customers.outlier_summary_customers,
+    "binned_counts_customers": customers.binned_counts_customers,
+    "prepare_customers": customers.prepare_customers,
 }
 
 
