@@ -101,6 +101,30 @@ def segment(df: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def segment_profile(df: DataFrame, k: int = 3) -> DataFrame:
+    """Per segment: size, centre in standardised units and mean income and
+    spending score in original units."""
+    used = with_segment_features(df, SEGMENT_FEATURES)
+    scaled = features.fit_standard(used, SEGMENT_FEATURES).transform(used, suffix="_scaled")
+    names = [f"{c}_scaled" for c in SEGMENT_FEATURES]
+    model = cluster.fit_kmeans(scaled, names, k, KEY, seed=KMEANS_SEED)
+    return (
+        model.transform(scaled, "_c")
+        .groupBy("_c")
+        .agg(
+            F.count(F.lit(1)).alias("num_rows"),
+            *[F.avg(n).alias(f"{c}_centre") for c, n in zip(SEGMENT_FEATURES, names)],
+            *[F.avg(c).alias(f"{c}_mean") for c in SEGMENT_FEATURES],
+        )
+        .select(
+            prefixed_label("cluster_", F.col("_c")).alias("cluster"),
+            "num_rows",
+            *[f"{c}_centre" for c in SEGMENT_FEATURES],
+            *[f"{c}_mean" for c in SEGMENT_FEATURES],
+        )
+    )
+
+
 def elbow(df: DataFrame, ks: Sequence[int] = tuple(range(2, 12))) -> DataFrame:
     used = with_segment_features(df, SEGMENT_FEATURES)
     scaled = features.fit_standard(used, SEGMENT_FEATURES).transform(used, suffix="_scaled")
@@ -206,6 +230,10 @@ def segment_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment(customers(spark, base_dir))
 
 
+def segment_customers_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segment_profile(customers(spark, base_dir))
+
+
 def elbow_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return elbow(customers(spark, base_dir))
 

@@ -118,6 +118,14 @@ def overlay(df: DataFrame, seed: int = KMEANS_SEED, n: int = 15) -> DataFrame:
     return points.unionByName(centres)
 
 
+def petal_grid(df: DataFrame, bins: int = 10) -> DataFrame:
+    """Joint distribution of petal length and width per species as grid counts."""
+    from tabprep.operators.chartdata import grid_counts
+
+    used = with_segment_features(df, ("petal_length", "petal_width"))
+    return grid_counts(used, "petal_length", "petal_width", [F.col("species")], bins)
+
+
 # ------------------------------------------------------ jobs over a folder
 
 
@@ -158,3 +166,7 @@ def cluster_overlay_flowers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_flowers(spark: SparkSession, base_dir: str, n: int = 15, seed: int = KMEANS_SEED) -> DataFrame:
     return sample_rows(load_flowers(spark, base_dir), n, seed, KEY)
+
+
+def petal_grid_by_species(spark: SparkSession, base_dir: str) -> DataFrame:
+    return petal_grid(load_flowers(spark, base_dir))

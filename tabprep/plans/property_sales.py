@@ -145,6 +145,17 @@ def properties_with_lookups(src: SalesSources) -> DataFrame:
     return attach_lookups(src.properties, src.lookups()).select(*PROPERTY_COLUMNS, *DESCRIPTION_COLUMNS)
 
 
+def monthly_logerror(predictions: DataFrame) -> DataFrame:
+    """Per transaction month over all sales (each sale once): number of sales,
+    mean and mean absolute logerror."""
+    sales = predictions.dropDuplicates(["id"])
+    return sales.groupBy(F.trunc("transactiondate", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("num_sales"),
+        F.avg("logerror").alias("mean_logerror"),
+        F.avg(F.abs("logerror")).alias("mean_abs_logerror"),
+    )
+
+
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys that occur more than once, with their count."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("num_rows")).where(F.col("num_rows") > 1)
@@ -345,6 +356,10 @@ def last_sale_per_parcel(spark: SparkSession, base_dir: str) -> DataFrame:
     return last_sales(read_table(spark, base_dir, "predictions"))
 
 
+def logerror_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_logerror(read_table(spark, base_dir, "predictions"))
+
+
 def sales_in_2017(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_in_year(read_table(spark, base_dir, "predictions"), 2017)
 

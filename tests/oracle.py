@@ -24,9 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.9g}")
+        return 0.0 if v == 0 else v
     if isinstance(v, bool):
         return v
     if isinstance(v, (dt.date, dt.datetime)):

@@ -55,6 +55,7 @@ CASES = {
     "outlier_summary_customers": customers.outlier_summary_customers,
     "binned_counts_customers": customers.binned_counts_customers,
     "prepare_customers": customers.prepare_customers,
+    "logerror_by_month": property_sales.logerror_by_month,
 }
 
 
