@@ -2,15 +2,20 @@
 
 A table at ``location`` is a set of data folders plus a ``_commits`` folder.
 Saving writes the rows to a new folder ``data-<uuid>``, and only after that
-write has fully succeeded creates the next commit file naming it.  Readers
-follow the newest commit, so a run stopped while saving leaves at most an
-unreferenced folder, which no later run takes as complete.  Nothing is ever
-deleted or overwritten.  Files are handled through Hadoop's FileSystem API,
+write has fully succeeded creates the next commit file listing the folders
+that make up the table.  Readers follow the newest commit, so a run stopped
+while saving leaves at most an unreferenced folder, which no later run takes
+as complete.  Nothing is ever deleted or overwritten.
+
+A commit either replaces the table (``commit``) or adds a folder to it
+(``append``), which lets incremental jobs write only their new rows and fold
+them in later (merge on read, with periodic compaction).  Files are handled through Hadoop's FileSystem API,
 so the same code works on HDFS, object stores and local disks.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +45,10 @@ class CommittedTable:
                 out.append(int(name))
         return sorted(out)
 
-    def current(self) -> str | None:
-        """Data folder of the newest commit, or None when nothing is saved."""
+    def _manifest(self) -> tuple[int, list[str]]:
         versions = self._versions()
         if not versions:
-            return None
+            return 0, []
         fs, path = self._path(_COMMITS, f"{versions[-1]:020d}")
         stream = fs.open(path)
         try:
@@ -52,27 +56,52 @@ class CommittedTable:
             text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return f"{self.location}/{text.strip()}"
+        return versions[-1], json.loads(text)["folders"]
+
+    def folders(self) -> list[str]:
+        """Data folders of the newest commit; empty when nothing is saved."""
+        return [f"{self.location}/{name}" for name in self._manifest()[1]]
+
+    def current(self) -> str | None:
+        """First data folder of the newest commit, or None when nothing is saved."""
+        folders = self.folders()
+        return folders[0] if folders else None
 
     def read(self) -> DataFrame | None:
-        folder = self.current()
-        return None if folder is None else self.spark.read.parquet(folder)
+        folders = self.folders()
+        return self.spark.read.parquet(*folders) if folders else None
 
-    def commit(self, df: DataFrame) -> str:
-        """Write ``df`` to a new folder, then publish it as the next version."""
-        name = f"data-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.location}/{name}")
-        versions = self._versions()
-        version = (versions[-1] + 1) if versions else 1
+    def _publish(self, version: int, names: list[str]) -> None:
         fs, path = self._path(_COMMITS, f"{version:020d}")
         # create(overwrite=False) fails if another writer took this version.
         out = fs.create(path, False)
         try:
-            out.write(bytearray(name.encode("utf-8")))
+            out.write(bytearray(json.dumps({"folders": names}).encode("utf-8")))
         finally:
             out.close()
+
+    def _write(self, df: DataFrame) -> str:
+        name = f"data-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.location}/{name}")
+        return name
+
+    def commit(self, df: DataFrame) -> str:
+        """Write ``df`` to a new folder, then publish it as the whole table."""
+        name = self._write(df)
+        version, _ = self._manifest()
+        self._publish(version + 1, [name])
+        return f"{self.location}/{name}"
+
+    def append(self, df: DataFrame) -> str:
+        """Write ``df`` to a new folder, then publish the table plus that folder."""
+        name = self._write(df)
+        version, names = self._manifest()
+        self._publish(version + 1, [*names, name])
         return f"{self.location}/{name}"
 
+    def num_folders(self) -> int:
+        return len(self._manifest()[1])
+
 
 def cached(spark: SparkSession, location: str, build) -> DataFrame:
     """The saved rows at ``location`` if any; otherwise build, save and return them.

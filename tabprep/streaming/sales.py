@@ -44,41 +44,48 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 # ------------------------------------------------------------- last-sale upsert
 
 
-def _upsert_last_sales(table: CommittedTable):
+def _latest(df: DataFrame) -> DataFrame:
+    return latest_per_key(df, "parcelid", ["transactiondate", "id"], ["logerror", "loaded_at"]).select(*SALE_COLUMNS)
+
+
+def _upsert_last_sales(table: CommittedTable, compact_every: int):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, "parcelid", ["transactiondate", "id"], ["logerror", "loaded_at"])
-        current = table.read()
-        merged = latest if current is None else latest_per_key(
-            current.unionByName(latest.select(*current.columns)),
-            "parcelid",
-            ["transactiondate", "id"],
-            ["logerror", "loaded_at"],
-        )
-        table.commit(merged.select(*SALE_COLUMNS))
+        # Only this batch's rows are written: one latest sale per parcel.
+        table.append(_latest(batch))
+        if table.num_folders() > compact_every:
+            table.commit(_latest(table.read()))
 
     return apply
 
 
 def start_last_sale_upsert(
-    sales: DataFrame, table_location: str, checkpoint: str, year: int = 2017, available_now: bool = True
+    sales: DataFrame,
+    table_location: str,
+    checkpoint: str,
+    year: int = 2017,
+    available_now: bool = True,
+    compact_every: int = 8,
 ) -> StreamingQuery:
     """Keep, per parcel, its latest sale of ``year`` in a table keyed by parcelid.
 
-    Each micro-batch is reduced to one latest sale per parcel and merged with
-    the table by the same rule (latest date, ties to the greatest id).  The
-    merge is idempotent, so a batch replayed after a restart, or a sale id
-    arriving twice, leaves the table as it was.
+    Each micro-batch is reduced to one latest sale per parcel and appended to
+    the table; readers merge on read by the same rule (latest date, ties to
+    the greatest id), and once more than ``compact_every`` parts accumulate
+    they are folded into one.  A batch costs work in proportion to its own
+    size, not the table's.  The merge is idempotent, so a batch replayed after
+    a restart, or a sale id arriving twice, leaves the result as it was.
     """
     table = CommittedTable(sales.sparkSession, table_location)
     dated = sales.where(in_year("transactiondate", year)).select(*SALE_COLUMNS)
-    return _start(dated.writeStream.foreachBatch(_upsert_last_sales(table)), checkpoint, available_now)
+    return _start(dated.writeStream.foreachBatch(_upsert_last_sales(table, compact_every)), checkpoint, available_now)
 
 
 def read_last_sales(spark: SparkSession, table_location: str) -> DataFrame:
+    """The maintained table: one row per parcel, merged on read."""
     table = CommittedTable(spark, table_location).read()
     if table is None:
         return spark.createDataFrame([], PREDICTIONS).select(*SALE_COLUMNS)
-    return table.select(*SALE_COLUMNS)
+    return _latest(table)
 
 
 # ------------------------------------------------------------------ dedupe

@@ -101,6 +101,19 @@ def test_stream_upsert_survives_restart(spark):
     assert {r.parcelid: r.id for r in got} == {10: 2, 11: 4}
 
 
+def test_stream_upsert_compacts_parts(spark):
+    base = scratch()
+    landing, table, ckpt = (os.path.join(base, n) for n in ("landing", "table", "ckpt"))
+    for i, row in enumerate(SALES):
+        _land(spark, landing, [row], f"p{i}")
+    # One file per batch and compaction after every second part.
+    st.start_last_sale_upsert(st.sales_stream(spark, landing + "/*", 1), table, ckpt, compact_every=2).awaitTermination()
+    assert CommittedTable(spark, table).num_folders() <= 2
+    got = st.read_last_sales(spark, table).collect()
+    assert {r.parcelid: r.id for r in got} == {10: 2, 11: 4}
+    assert len(got) == 2
+
+
 def test_stream_dedupe_keeps_each_sale_once(spark):
     base = scratch()
     landing, table, ckpt = (os.path.join(base, n) for n in ("landing", "table", "ckpt"))
