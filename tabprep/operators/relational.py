@@ -74,6 +74,21 @@ def remove_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.drop(*columns)
 
 
+def rename_columns(df: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """Rename every column by position (a list of new names) or some by mapping.
+
+    A list must name every column; a mapping may only name existing columns.
+    """
+    if isinstance(names, Mapping):
+        absent = [c for c in names if c not in df.columns]
+        if absent:
+            raise ValueError(f"cannot rename absent columns: {absent}")
+        return df.withColumnsRenamed(dict(names))
+    if len(names) != len(df.columns):
+        raise ValueError(f"expected {len(df.columns)} names, got {len(names)}")
+    return df.toDF(*names)
+
+
 def drop_by_suffix(df: DataFrame, suffix: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.endswith(suffix)])
 

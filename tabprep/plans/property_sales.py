@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from tabprep.operators.relational import (
     remove_columns,
     require_not_null,
 )
+from tabprep.session import materialize
 from tabprep.sources.schemas import CODE_TABLES, PROPERTIES
 from tabprep.sources.tables import read_table
 
@@ -235,8 +235,8 @@ def prepare(extract: DataFrame) -> DataFrame:
     Every statistic is learned from the rows present at that step.
     """
     base = filter_in(extract, "propertylandusetypeid", SINGLE_UNIT_CODES)
-    # Every step below rescans this input; keep it instead of re-joining.
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every step below rescans this input; save it once instead of re-joining.
+    base = materialize(base)
     rows = base.count()
     trimmed, _ = clean.remove_outliers(base, TRIM_COLUMNS, k=1.5, size_bound=rows)
     reduced = clean.handle_missing_values(trimmed, 0.5, 0.75)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tabprep") -> SparkSession:
@@ -45,3 +46,21 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a job that scans it several times.
+
+    When the session names a shared folder (``spark.checkpoint.dir``), the
+    rows are written there as Parquet and read back: the lineage is cut, so a
+    lost executor costs a re-read rather than a recomputation of every join
+    upstream, and later passes read only the columns they use.  Without a
+    shared folder the rows are cached in memory, spilling to disk.
+    """
+    spark = df.sparkSession
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not named:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    location = fresh_location(spark, "materialized")
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)

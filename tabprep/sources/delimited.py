@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tabprep.session import materialize
+
 ROW_NUMBER = "_row_number"
 
 _OPTIONS = {
@@ -51,8 +53,8 @@ def with_row_numbers(df: DataFrame) -> DataFrame:
 def write_numbered_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headered text whose first column, with an empty name,
     numbers the rows from 0."""
-    # Numbering needs the same rows in the same partitions twice: fix them.
-    numbered = with_row_numbers(df.checkpoint(eager=True))
+    # Numbering needs the same rows in the same partitions twice: save them.
+    numbered = with_row_numbers(materialize(df))
     header = numbered.select(F.col(ROW_NUMBER).alias(""), *df.columns)
     # On write the empty text becomes a quoted empty field; NULL stays bare.
     header.write.options(**_OPTIONS).option("emptyValue", '""').csv(path)
@@ -81,3 +83,21 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
         else:
             cols.append(F.col(f.name))
     return raw.select(*cols)
+
+
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType | None = None, index_col: bool = False
+) -> DataFrame:
+    """Read any headered delimited text.
+
+    Without ``schema`` the column types are inferred from the data (one extra
+    pass over the files).  With ``index_col`` the first column is a row key,
+    such as the row numbers ``write_numbered_csv`` writes; it is named
+    ``_row_number`` when its header is empty, and is never a feature.
+    """
+    reader = spark.read.options(**_OPTIONS)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    df = reader.csv(path)
+    if index_col and df.columns and df.columns[0] in ("", "_c0"):
+        df = df.withColumnRenamed(df.columns[0], ROW_NUMBER)
+    return df

@@ -11,7 +11,7 @@ from tabprep.functions.expressions import right_closed_bin
 from tabprep.functions.special import f_upper_tail, t_two_sided
 from tabprep.operators import clean, cluster, features, profile, stats
 from tabprep.operators.quantiles import quantile_values, quantiles_by_group
-from tabprep.operators.relational import latest_per_key, remove_columns, sample_rows
+from tabprep.operators.relational import latest_per_key, remove_columns, rename_columns, sample_rows
 
 
 def frame(spark, values, name="x", dtype="double"):
@@ -261,3 +261,13 @@ def test_nulls_by_row_and_column(spark):
     assert by_row == {1: 1, 2: 1, 0: 1}
     by_col = {r.column_name: (r.num_rows_missing, r.rank) for r in profile.nulls_by_column(df).collect()}
     assert by_col == {"x": (2, 1), "s": (1, 2), "k": (0, 3)}
+
+
+def test_rename_columns_by_position_and_mapping(spark):
+    df = spark.createDataFrame([(1, 2.0)], "a long, b double")
+    assert rename_columns(df, ["x", "y"]).columns == ["x", "y"]
+    assert rename_columns(df, {"b": "score"}).columns == ["a", "score"]
+    with pytest.raises(ValueError):
+        rename_columns(df, ["only_one"])
+    with pytest.raises(ValueError):
+        rename_columns(df, {"nope": "z"})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators.relational import in_year
 from tabprep.plans import property_sales as ps
-from tabprep.sources.delimited import read_numbered_csv, write_numbered_csv
+from tabprep.sources.delimited import read_delimited, read_numbered_csv, write_numbered_csv
 from tabprep.sources.schemas import PREDICTIONS
 from tabprep.sources.store import CommittedTable, cached
 from tabprep.streaming import sales as st
@@ -151,3 +151,16 @@ def test_merge_is_idempotent_on_test_tables(spark, sf_small):
     assert not same_rows(once, twice)
     full = ps.last_sales_extract(src).collect()
     assert not same_rows(ps.saved_extract(spark, where).collect(), full)
+
+
+def test_delimited_text_read_with_inferred_types(spark):
+    df = spark.createDataFrame([(1, "a", 2.5), (2, None, None), (3, "c", -1.0)], "k long, s string, x double")
+    path = os.path.join(scratch(), "csv")
+    write_numbered_csv(df, path)
+    back = read_delimited(spark, path, index_col=True)
+    assert back.columns == ["_row_number", "k", "s", "x"]
+    types = dict(back.dtypes)
+    assert types["k"] in ("int", "bigint") and types["x"] == "double" and types["_row_number"] in ("int", "bigint")
+    assert sorted((r.k, r.s, r.x) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    plain = read_delimited(spark, path)
+    assert plain.count() == 3 and len(plain.columns) == 4
