@@ -24,7 +24,6 @@ from tabprep.operators.relational import (
     keep_rows_of,
     latest_per_key,
     remove_columns,
-    require_not_null,
 )
 from tabprep.session import materialize
 from tabprep.sources.schemas import CODE_TABLES, PROPERTIES
@@ -71,6 +70,8 @@ class SalesSources:
     predictions: DataFrame
     unique_properties: DataFrame
     code_tables: dict[str, DataFrame]
+    # The parcels with both coordinates, filtered at the scan.
+    geolocated: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> SalesSources:
@@ -79,6 +80,7 @@ class SalesSources:
             predictions=read_table(spark, base_dir, "predictions"),
             unique_properties=read_table(spark, base_dir, "unique_properties"),
             code_tables={name: read_table(spark, base_dir, name) for name in CODE_TABLES},
+            geolocated=read_table(spark, base_dir, "properties", present=("latitude", "longitude")),
         )
 
     def lookups(self) -> dict[str, tuple[DataFrame, str, str]]:
@@ -90,7 +92,7 @@ class SalesSources:
 
 def _extract(src: SalesSources, sales: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Geolocated parcels joined to one or more chosen sales each."""
-    parcels = src.properties.where(require_not_null("latitude", "longitude"))
+    parcels = src.geolocated
     joined = parcels.join(sales, "parcelid", "inner")
     joined = keep_rows_of(joined, src.unique_properties, "parcelid")
     return attach_lookups(joined, src.lookups()).select(*EXTRACT_COLUMNS, *(extra or []))
@@ -162,7 +164,7 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def with_predictions(src: SalesSources, predictions: DataFrame) -> SalesSources:
-    return SalesSources(src.properties, predictions, src.unique_properties, src.code_tables)
+    return SalesSources(src.properties, predictions, src.unique_properties, src.code_tables, src.geolocated)
 
 
 # ------------------------------------------------- saved and merged extracts

@@ -13,13 +13,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, *, nan_as_null: bool = True) -> DataFrame:
+def read_table(
+    spark: SparkSession, base_dir: str, name: str, *, nan_as_null: bool = True, present: tuple[str, ...] = ()
+) -> DataFrame:
     """Read one source table under ``base_dir`` with its declared schema.
 
     With ``nan_as_null`` (the default) floating-point NaN becomes NULL on entry,
     so every later comparison, count and statistic treats it as missing.
+    ``present`` keeps only rows where those columns hold a value (not NULL,
+    not NaN); the test runs on the stored columns, so its not-null part
+    reaches the Parquet scan.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    for c in present:
+        cond = F.col(c).isNotNull()
+        if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+            cond = cond & ~F.isnan(F.col(c))
+        df = df.where(cond)
     return nan_to_null(df) if nan_as_null else df
 
 
