@@ -13,8 +13,9 @@ def box_stats(df: DataFrame, value: str, group: str, k: float = 1.5) -> DataFram
 
     Whiskers are the furthest values inside the inclusive ``k``-IQR fences;
     outliers are the values outside them.  Quartiles are exact (see
-    ``quantiles_by_group``); the per-group statistics are joined back as a
-    broadcast, bounded by the number of groups.
+    ``quantiles_by_group``).  The per-group fences are joined back without a
+    hint: adaptive execution broadcasts them from their measured size (one
+    row per group), and splits a hot group's partition if they are large.
     """
     v = F.col(value)
     tagged = df.select(F.col(group), v.cast("double").alias("_x")).where(
@@ -29,7 +30,7 @@ def box_stats(df: DataFrame, value: str, group: str, k: float = 1.5) -> DataFram
     )
     x = F.col("_x")
     inside = (x >= F.col("_lo")) & (x <= F.col("_hi"))
-    extremes = tagged.join(F.broadcast(fences.select(group, "_lo", "_hi")), group, "inner").groupBy(group).agg(
+    extremes = tagged.join(fences.select(group, "_lo", "_hi"), group, "inner").groupBy(group).agg(
         F.min(F.when(inside, x)).alias("whisker_low"),
         F.max(F.when(inside, x)).alias("whisker_high"),
         F.count_if(~inside).cast("bigint").alias("num_outliers"),

@@ -19,8 +19,9 @@ def cohort_moments(df: DataFrame, value: str, group: str) -> DataFrame:
     variance of the absolute deviations from the group median."""
     v = F.col(value)
     medians = quantiles_by_group(df, value, [0.5], [group], ["_median"]).select(group, "_median")
-    # One row per cohort: a broadcast of a table bounded by the cohort count.
-    joined = df.join(F.broadcast(medians), group, "inner")
+    # One row per cohort.  Adaptive execution broadcasts it from its measured
+    # size; with very many cohorts it stays a shuffle join with skew splitting.
+    joined = df.join(medians, group, "inner")
     z = F.abs(v - F.col("_median"))
     return joined.groupBy(group).agg(
         F.count(v).alias("n"),
