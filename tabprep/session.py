@@ -13,7 +13,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at
     runtime and splits skewed join partitions; the time zone is pinned so
-    dates never shift; Arrow carries the few pandas UDF batches.
+    dates never shift; Arrow carries the few pandas UDF batches.  Streaming
+    state (the sale ids every de-duplicating stream remembers) lives in
+    RocksDB, on local disk with checkpointed changelogs, rather than in the
+    executors' heap, since it grows with the number of distinct sales.
     """
     return (
         SparkSession.builder.master(master)
@@ -25,6 +28,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
 
