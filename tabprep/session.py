@@ -8,9 +8,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tabprep") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "tabprep") -> SparkSession:
     """A session configured the way the jobs expect to run.
 
+    ``master`` and ``shuffle_partitions`` are left to the cluster's own
+    settings unless given.  On a large cluster the shuffle partition count
+    should be sized so one partition holds about 128 MB of the biggest
+    shuffle; adaptive execution then coalesces the small ones, so a generous
+    count costs little.
+
     Adaptive execution re-plans joins and coalesces shuffle partitions at
     runtime and splits skewed join partitions; the time zone is pinned so
     dates never shift; Arrow carries the few pandas UDF batches.  Streaming
@@ -18,11 +24,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     RocksDB, on local disk with checkpointed changelogs, rather than in the
     executors' heap, since it grows with the number of distinct sales.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
