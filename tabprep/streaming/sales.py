@@ -10,6 +10,7 @@ them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -117,6 +118,20 @@ def _snapshot(table: CommittedTable):
     return apply
 
 
+def county_lookup(properties: DataFrame) -> DataFrame:
+    """``(parcelid, fips)`` of parcels with a county, hash-partitioned by
+    parcelid and kept for the life of the session.
+
+    A stream-static join plans the static side again for every micro-batch.
+    Partitioned once and cached, the lookup is never shuffled again: each
+    batch's sales are shuffled to its partitions, or broadcast when small.
+    A lost executor's blocks are rebuilt from the property scan.
+    """
+    parts = int(properties.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lookup = properties.select("parcelid", "fips").where(F.col("fips").isNotNull() & F.col("parcelid").isNotNull())
+    return lookup.repartition(parts, "parcelid").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def start_logerror_by_county_month(
     sales: DataFrame, properties: DataFrame, table_location: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -124,12 +139,12 @@ def start_logerror_by_county_month(
     month and county.
 
     Sales are de-duplicated by id, take their county from the static property
-    table (a stream-static join on parcelid), and update the month of their
-    sale date, never the arrival month.  The grouped state is bounded by
-    months x counties, so each batch publishes the whole result.
+    table (a stream-static join on parcelid against ``county_lookup``), and
+    update the month of their sale date, never the arrival month.  The
+    grouped state is bounded by months x counties, so each batch publishes
+    the whole result.
     """
-    counties = properties.select("parcelid", "fips").where(F.col("fips").isNotNull())
-    sales = sales.dropDuplicates(["id"]).join(counties, "parcelid", "inner")
+    sales = sales.dropDuplicates(["id"]).join(county_lookup(properties), "parcelid", "inner")
     grouped = sales.groupBy(F.trunc("transactiondate", "month").alias("month"), "fips").agg(
         F.count(F.lit(1)).alias("num_sales"),
         F.sum("logerror").alias("_sum"),
