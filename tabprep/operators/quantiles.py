@@ -151,14 +151,20 @@ def quantiles_by_group(
     state = state.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
 
     # Refine brackets that could still be too large to collect.
+    states = [state]
     for _ in range(8):
         worst = state.agg(F.max(F.greatest(*[F.col(f"_bound{i}") for i in range(nitems)]))).first()[0]
         if worst is None or worst <= max_bracket:
             break
         state = _refine(base, state, group_cols, nitems, small_state)
+        states.append(state)
 
-    # Pass 2: select the exact values inside the brackets.
+    # Pass 2: select the exact values inside the brackets.  Once the result
+    # is computed and cached the bracket states are released; any state is
+    # valid for a recomputation, since every bracket holds its rank.
     result = _select(base, state, group_cols, probs, names, nitems, small_state)
+    for used in states:
+        used.unpersist()
     return result.drop("_all") if synthetic else result
 
 
