@@ -31,7 +31,7 @@ BEGINNINGS = range(4, 9)
 #: Share of a text's words that must belong to a voter's list before it fires.
 FIRES = 0.005
 #: Accuracy that the label model first gives a voter on words, and one on patterns, which clean texts show too.
-WORD_TRUST, PATTERN_TRUST = 0.9, 0.4
+WORD_TRUST, PATTERN_TRUST = 0.9, 0.3
 
 LEXICONS = {
     "insult": "idiot moron loser clown fool jerk imbecile dimwit scumbag creep dumbass bastard",

@@ -54,5 +54,5 @@ def test_label_model_finds_the_class_behind_noisy_votes():
     toxic = rng.random(4000) < 0.2
     fires = lambda hit, miss: rng.random(4000) < np.where(toxic, hit, miss)
     votes = np.stack([fires(0.8, 0.01), fires(0.7, 0.01), fires(0.6, 0.02), fires(0.1, 0.1)], 1)
-    chance = toxicity.label_model(votes, np.array([0.9, 0.9, 0.9, 0.4]))
+    chance = toxicity.label_model(votes, np.repeat([toxicity.WORD_TRUST, toxicity.PATTERN_TRUST], [3, 1]))
     assert ((chance >= 0.5) == toxic).mean() > 0.93
