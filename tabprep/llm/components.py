@@ -43,3 +43,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = found
     # Now every link leads to a root.
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+
+
+def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``component_id``, the smallest ``first`` of all nodes that ``links`` (a, b) reach.
+
+    ``nodes`` has each ``node`` once, with the smallest id (``first``) of its rows.
+    """
+    components = connected_components(links)
+    grouped = save(
+        nodes.join(components, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component")),
+        "components",
+    )
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    return save(grouped.join(smallest, "component").select("node", "component_id"), "component-ids")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.llm.components import connected_components
+from tabprep.llm.components import smallest_ids
 from tabprep.llm.storage import save
 
 SEED = 42
@@ -133,14 +133,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     hashed = save(source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, fingerprint long"), "simhashes")
-    components = connected_components(near_fingerprints(hashed, max_bits))
-    smallest = hashed.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    grouped = save(
-        smallest.join(components, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")),
-        "components",
-    )
-    ids = grouped.join(grouped.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("fingerprint", "component_id")
-    return hashed.join(save(ids, "component-ids"), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    nodes = hashed.groupBy(F.col("fingerprint").alias("node")).agg(F.min("id").alias("first"))
+    ids = smallest_ids(nodes, near_fingerprints(hashed, max_bits)).withColumnRenamed("node", "fingerprint")
+    return hashed.join(ids, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def near_duplicate_report(spark, folder: str) -> DataFrame:

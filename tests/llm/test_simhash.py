@@ -3,23 +3,12 @@
 import random
 
 import xxhash
+from brute_force import components
 
 from tabprep.llm import simhash
 from tabprep.llm.components import connected_components
 
 
-def components(nodes, linked):
-    label = {n: n for n in nodes}
-    changed = True
-    while changed:
-        changed = False
-        for a, b in linked:
-            low = min(label[a], label[b])
-            changed |= label[a] != low or label[b] != low
-            label[a] = label[b] = low
-    return label
-
-
 def test_fingerprint_by_definition():
     for text in (b"One two THREE four\x0bfive", b"a b", b"", "É é x y z".encode()):
         w = text.lower().split()
