@@ -17,6 +17,7 @@ from __future__ import annotations
 import codecs
 import hashlib
 import json
+import os
 import sys
 import unicodedata
 from array import array
@@ -227,9 +228,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     return source.mapInArrow(run, f"id {kind}, n_tokens long, ids binary, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_col)
 
 
+def tokenizer_path(folder: str | None = None) -> str:
+    """The tokenizer file in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def token_report(spark, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Token counts of ``documents``, with digests that show whether the texts survive the round trip."""
-    import os
-
-    file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), file).drop("ids")
+    return encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_path(tokenizer_folder)).drop("ids")

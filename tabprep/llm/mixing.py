@@ -86,38 +86,45 @@ def hash_thresholds(placed: DataFrame, budgets: DataFrame) -> DataFrame:
     return state.select("number", F.col("low").alias("threshold"))
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights=WEIGHTS, most: int = MOST) -> DataFrame:
-    """One row for each row of ``docs``: its size and how many copies the mix takes.
+def _place(id_col: str):
+    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(id_col)), 64 - sum(LEVELS))
+
+
+def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights=WEIGHTS, most: int = MOST) -> DataFrame:
+    """One row for each source: ``source_size``, ``target``, ``whole`` and ``threshold``.
 
-    Returns ``id_col``, ``size`` (words), ``source_size``, ``target`` and
-    ``copies``.  Null texts have size 0.  Null is a source of its own.  Rows with
-    the same id, null included, share one place and are taken together.  Texts
-    without words cost nothing; a source that has no others is taken once.  The
-    result depends only on the rows, so reruns agree.
+    All of a source's documents are taken ``whole`` times, and once more if
+    their place is below ``threshold``.  Null texts have size 0.  Null is a
+    source of its own.  The result depends only on the rows, so reruns agree.
     """
-    sized = save(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.col(source_col).alias("source"),
-            F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(id_col)), 64 - sum(LEVELS)).alias("place"),
-        ),
-        "mix-sizes",
-    )
+    size = F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
+    sized = save(docs.select(F.col(source_col).alias("source"), size.alias("size"), _place(id_col).alias("place")), "mix-sizes")
     targets = save(source_targets(sized, weights, most), "mix-targets")
-    placed = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select("id", "size", "place", "number", "source_size", "target")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    placed = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select("size", "place", "number")
     budgets = targets.select("number", ((ratio - F.floor(ratio)) * F.col("source_size")).alias("budget"))
-    return placed.join(hash_thresholds(placed, budgets), "number").select(
-        F.col("id").alias(id_col),
-        "size",
-        "source_size",
-        "target",
-        F.least(F.lit(most), F.floor(ratio) + (F.col("place") < F.col("threshold")).cast("int")).cast("int").alias("copies"),
-    )
+    thresholds = hash_thresholds(placed, budgets)
+    return save(targets.join(thresholds, "number").select("source", "source_size", "target", F.floor(ratio).alias("whole"), "threshold"), "mix-plan")
+
+
+def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source", copies_col: str = "copies", most: int = MOST) -> DataFrame:
+    """``docs`` with how often the mix takes each row.  Rows with the same id and source are taken alike."""
+    rule = plan.select(F.col("source").alias("_source"), "whole", "threshold")
+    copies = F.least(F.lit(most), F.col("_rule.whole") + (_place(id_col) < F.col("_rule.threshold")).cast("int")).cast("int")
+    joined = docs.drop(copies_col).join(rule.select("_source", F.struct("whole", "threshold").alias("_rule")), F.col(source_col).eqNullSafe(F.col("_source")))
+    return joined.withColumn(copies_col, copies).drop("_source", "_rule")
+
+
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights=WEIGHTS, most: int = MOST) -> DataFrame:
+    """``docs`` as the mix takes them: rows left out, kept or repeated."""
+    taken = with_copies(docs, plan_mix(docs, id_col, text_col, source_col, weights, most), id_col, source_col, "_copies", most)
+    return taken.where("_copies > 0").withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def mix_report(spark, folder: str) -> DataFrame:
     """How many words of each of ``documents`` the mix takes."""
-    mixed = mix(spark.read.parquet(f"{folder}/documents.parquet"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
+    plan = plan_mix(docs)
+    sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    told = plan.select(F.col("source").alias("name"), "source_size", "target")
+    return with_copies(sizes, plan).join(told, F.col("source").eqNullSafe(F.col("name"))).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
