@@ -16,6 +16,7 @@ before, so their pairs can be spread over all groups.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
 from operator import add
@@ -38,6 +39,8 @@ SPARE = 0.1
 COMMON = 1000
 #: Tokens and texts that a task sorts at once, and tokens in a group.
 TOKENS, TEXTS, GROUP = 1 << 21, 1 << 15, 1 << 22
+#: Rows that a group returns at once.
+ROWS = 100_000
 PACKED = ("words", "pairs", "befores", "places", "texts")
 
 
@@ -125,10 +128,10 @@ def _pack(texts: list[tuple[np.ndarray, bool, pa.Scalar]], first: int, groups: i
 
 
 SUMS = ["n_tokens", "n_known", "base", "score", *(f"seen{r}" for r in range(1, DISCOUNTED + 1))]
-FOUND = f"text long, word long, before long, n long, word_n long, {', '.join(f'{c} double' for c in SUMS)}"
+FOUND = "text long, word long, before long, n long, word_n long, sums array<double>"
 
 
-def _score(packed: pa.Table, unigram, common: dict[int, int]) -> pa.Table:
+def _score(packed: pa.Table, unigram, common: dict[int, int]) -> Iterator[pa.RecordBatch]:
     """Counts pairs and sums what the texts' tokens give.
 
     Returns pairs (``word``, ``before``, their training count ``n`` and that of the
@@ -150,21 +153,26 @@ def _score(packed: pa.Table, unigram, common: dict[int, int]) -> pa.Table:
 
     # Every token gives its own part, and as the word before the next token that one's denominator.
     own = np.where(n > 0, np.log10(np.maximum(n, 1)), unigram(word_n)) - np.where(word_n > 0, np.log10(word_n + SPARE), 0)
-    gives = [np.ones(len(n)), word_n > 0, np.log10(word_n + 0.1), own, *(n == r for r in range(1, DISCOUNTED + 1))]
+    gives = {"n_tokens": lambda: np.ones(len(n)), "n_known": lambda: word_n > 0, "base": lambda: np.log10(word_n + 0.1), "score": lambda: own}
+    gives |= {f"seen{r}": lambda r=r: n == r for r in range(1, DISCOUNTED + 1)}
     pair = np.repeat(pair, places)
     texts, text = np.unique(text, return_inverse=True)
-    sums = [np.bincount(text, g[pair], len(texts)) for g in gives]
+    sums = np.stack([np.bincount(text, gives[c]()[pair], len(texts)) for c in SUMS], 1)
     kept, new = np.flatnonzero(n > 0), np.flatnonzero(n[pair] == 0)
-    rows = lambda **c: pa.table({f.name: pa.array(c[f.name], f.type) if f.name in c else pa.nulls(len(next(iter(c.values()))), f.type) for f in kinds})
-    kinds = [pa.field(c.split()[0], pa.int64() if c.endswith("long") else pa.float64()) for c in FOUND.split(", ")]
-    kinds.append(pa.field("id", packed.schema.field("ids").type.value_type))
-    named = [(f, ids) for f, ids in zip(packed.column("first").to_pylist(), packed.column("ids").to_pylist()) if ids is not None]
-    return pa.concat_tables([
-        rows(word=word[kept], before=before[kept], n=n[kept], word_n=word_n[kept]),
-        rows(text=texts, **dict(zip(SUMS, sums))),
-        rows(text=texts[text[new]], before=before[pair[new]], n=np.ones(len(new), np.int64)),
-        *(rows(text=np.arange(f, f + len(ids)), id=ids) for f, ids in named),
-    ])
+
+    fields = [*(pa.field(c, pa.int64()) for c in ("text", "word", "before", "n", "word_n")), pa.field("sums", pa.list_(pa.float64())), pa.field("id", packed.schema.field("ids").type.value_type)]
+
+    def rows(count: int, **columns) -> Iterator[pa.RecordBatch]:
+        for at in range(0, count, ROWS):
+            part = {c: v[at : at + ROWS] for c, v in columns.items()}
+            yield pa.RecordBatch.from_arrays([pa.array(part[f.name], f.type) if f.name in part else pa.nulls(min(ROWS, count - at), f.type) for f in fields], [f.name for f in fields])
+
+    yield from rows(len(kept), word=word[kept], before=before[kept], n=n[kept], word_n=word_n[kept])
+    yield from rows(len(texts), text=texts, sums=[*sums])
+    yield from rows(len(new), text=texts[text[new]], before=before[pair[new]], n=np.ones(len(new), np.int64))
+    for first, ids in zip(packed.column("first").to_pylist(), packed.column("ids").to_pylist()):
+        if ids is not None:
+            yield from rows(len(ids), text=np.arange(first, first + len(ids)), id=ids)
 
 
 def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -204,7 +212,11 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
 
     kind = source.schema["id"].dataType.simpleString()
     packed = source.mapInArrow(pack, f"part int, first long, {', '.join(f'{c} binary' for c in PACKED)}, ids array<{kind}>")
-    found = save(packed.groupBy("part").applyInArrow(lambda rows: _score(rows, unigram, common), f"{FOUND}, id {kind}"), "word-pairs")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _score(pa.Table.from_batches(batches), unigram, common)
+
+    found = save(packed.groupBy("part").applyInArrow(score, f"{FOUND}, id {kind}"), "word-pairs")
     pairs = found.where("word is not null")
     pair_factors = discounts(pairs.select(*_how_many("n")).first())
 
@@ -216,9 +228,9 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
 
     new = found.where("word is null and before is not null").groupBy("text", "before").agg(F.sum("n").alias("n"))
     backed = new.join(weights, "before").select("text", (F.col("n") * F.col("weight")).alias("score"))
-    sums = found.where("n_tokens is not null").select("text", *SUMS).unionByName(backed, allowMissingColumns=True).groupBy("text").agg(*(F.sum(c).alias(c) for c in SUMS))
+    sums = found.where("sums is not null").select("text", *(F.col("sums")[i].alias(c) for i, c in enumerate(SUMS))).unionByName(backed, allowMissingColumns=True).groupBy("text").agg(*(F.sum(c).alias(c) for c in SUMS))
     seen = reduce(add, (F.col(f"seen{r}") * float(np.log10(pair_factors[r])) for r in range(1, DISCOUNTED + 1)))
-    named = found.where("text is not null and n is null and n_tokens is null").select("text", "id")
+    named = found.where("text is not null and n is null and sums is null").select("text", "id")
     return named.join(sums, "text").select(
         F.col("id").alias(id_col),
         F.col("n_tokens").cast("long").alias("n_tokens"),
