@@ -38,7 +38,7 @@ DISCOUNTED = 5
 SPARE = 0.1
 COMMON = 1000
 #: Tokens and texts that a task sorts at once, and tokens in a group.
-TOKENS, TEXTS, GROUP = 1 << 21, 1 << 15, 1 << 22
+TOKENS, TEXTS, GROUP = 1 << 21, 1 << 15, 3 << 20
 #: Rows that a group returns at once.
 ROWS = 100_000
 PACKED = ("words", "pairs", "befores", "places", "texts")
@@ -138,15 +138,20 @@ def _score(packed: pa.Table, unigram, common: dict[int, int]) -> Iterator[pa.Rec
     word), sums for each text, each text's pairs that training lacks (``text``,
     ``before``, ``n`` tokens), and texts' ids.
     """
-    joined = lambda c, kind: np.frombuffer(b"".join(packed.column(c).to_pylist()), kind).astype(np.int64)
+    joined = lambda c, kind: np.frombuffer(b"".join(packed.column(c).to_pylist()), kind)
     word, before = np.repeat(joined("words", "<i8"), joined("pairs", "<u4")), joined("befores", "<i8")
-    places, number = joined("places", "<u4"), joined("texts", "<u2")
-    text = np.repeat(packed.column("first").to_numpy(), [len(t) // 2 for t in packed.column("texts").to_pylist()]) + number // 2
-    learnt = np.add.reduceat(number & 1, np.cumsum(places) - places)  # training tokens of each packed pair
+    places, number = joined("places", "<u4").astype(np.int32), joined("texts", "<u2")
+    # Tokens' texts are numbered within the group, from each packed row's first text on.
+    ends = np.cumsum([len(t) // 2 for t in packed.column("texts").to_pylist()])
+    held = np.maximum.reduceat(number, np.append(0, ends[:-1])) // 2 + np.int64(1)
+    begins = np.cumsum(held) - held
+    texts = np.repeat(packed.column("first").to_numpy() - begins, held) + np.arange(held.sum())
+    text = (number >> 1) + np.repeat(begins.astype(np.int32), np.diff(ends, prepend=0))
+    learnt = np.add.reduceat(number & 1, np.cumsum(places, dtype=np.int64) - places, dtype=np.int64)  # training tokens of each packed pair
     order = np.lexsort((before, word))
     starts = _starts(word[order], before[order])
-    pair = np.empty(len(order), np.int64)
-    pair[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+    pair = np.empty(len(order), np.int32)
+    pair[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(order)))
     n, word, before = np.add.reduceat(learnt[order], starts), word[order][starts], before[order][starts]
     starts = _starts(word)
     word_n = np.repeat([common.get(w, c) for w, c in zip(word[starts].tolist(), np.add.reduceat(n, starts).tolist())], np.diff(starts, append=len(word)))
@@ -156,7 +161,6 @@ def _score(packed: pa.Table, unigram, common: dict[int, int]) -> Iterator[pa.Rec
     gives = {"n_tokens": lambda: np.ones(len(n)), "n_known": lambda: word_n > 0, "base": lambda: np.log10(word_n + 0.1), "score": lambda: own}
     gives |= {f"seen{r}": lambda r=r: n == r for r in range(1, DISCOUNTED + 1)}
     pair = np.repeat(pair, places)
-    texts, text = np.unique(text, return_inverse=True)
     sums = np.stack([np.bincount(text, gives[c]()[pair], len(texts)) for c in SUMS], 1)
     kept, new = np.flatnonzero(n > 0), np.flatnonzero(n[pair] == 0)
 
@@ -168,7 +172,8 @@ def _score(packed: pa.Table, unigram, common: dict[int, int]) -> Iterator[pa.Rec
             yield pa.RecordBatch.from_arrays([pa.array(part[f.name], f.type) if f.name in part else pa.nulls(min(ROWS, count - at), f.type) for f in fields], [f.name for f in fields])
 
     yield from rows(len(kept), word=word[kept], before=before[kept], n=n[kept], word_n=word_n[kept])
-    yield from rows(len(texts), text=texts, sums=[*sums])
+    some = np.flatnonzero(sums[:, 0])
+    yield from rows(len(some), text=texts[some], sums=[*sums[some]])
     yield from rows(len(new), text=texts[text[new]], before=before[pair[new]], n=np.ones(len(new), np.int64))
     for first, ids in zip(packed.column("first").to_pylist(), packed.column("ids").to_pylist()):
         if ids is not None:
