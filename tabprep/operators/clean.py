@@ -245,8 +245,8 @@ def outlier_distances(
     ups, lows = [], []
     for c in columns:
         v = clean_value(df, c)
-        f = fences[c]
-        if f["upper"] is None:
+        f = fences.get(c)  # none in an empty table
+        if f is None or f["upper"] is None:
             ups.append(F.lit(None).cast("double").alias(f"{c}_upper_outliers"))
             lows.append(F.lit(None).cast("double").alias(f"{c}_lower_outliers"))
             continue

@@ -151,20 +151,32 @@ class OneHotModel:
         """Replace the column by trailing ``<column>_<level>`` indicators; NULL
         and levels unseen at fit time give all zeros."""
         c = F.col(self.column)
-        ind = [F.coalesce((c == F.lit(v)).cast("int"), F.lit(0)).alias(f"{self.column}_{v}") for v in self.levels]
-        return df.select(*[x for x in df.columns if x != self.column], *ind)
-
-
-def fit_one_hot(df: DataFrame, column: str, drop_first: bool = True, max_levels: int = 1000) -> OneHotModel:
+        kept = [x for x in df.columns if x != self.column]
+        names = self.indicator_names(kept)
+        ind = [F.coalesce((c == F.lit(v)).cast("int"), F.lit(0)).alias(name) for v, name in zip(self.levels, names)]
+        return df.select(*kept, *ind)
+
+    def indicator_names(self, taken: Sequence[str]) -> list[str]:
+        """``<column>_<level>``; a number is added where only case would tell two names apart."""
+        used, names = {x.lower() for x in taken}, []
+        for level in self.levels:
+            name = base = f"{self.column}_{level}"
+            number = 2
+            while name.lower() in used:
+                name = f"{base}_{number}"
+                number += 1
+            used.add(name.lower())
+            names.append(name)
+        return names
+
+
+def fit_one_hot(df: DataFrame, column: str, drop_first: bool = True) -> OneHotModel:
     """Levels are the distinct present values in sorted order, the first dropped.
 
-    The number of distinct values is checked before they are collected.
+    Each level becomes a column of the result, so the levels must fit into a schema.
     """
     distinct = df.where(F.col(column).isNotNull()).select(column).distinct()
-    levels = [r[0] for r in distinct.limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels; one-hot encoding would be too wide")
-    levels = sorted(levels)
+    levels = sorted(r[0] for r in distinct.collect())
     return OneHotModel(column, levels[1:] if drop_first else levels)
 
 

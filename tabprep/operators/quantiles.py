@@ -58,7 +58,8 @@ def _bracket_from_grid(grid: Column, target: Column, size: Column, lo_old: Colum
     hi = F.when(hi_idx <= GRID - 1, _grid_value(grid, hi_idx)).otherwise(hi_old)
     width = F.least(hi_idx, F.lit(GRID)) - F.greatest(lo_idx, F.lit(0)) + 1
     bound = width * size / F.lit(GRID) + F.lit(2.0) * size / F.lit(ACCURACY) + 2
-    return lo, hi, bound
+    # Nothing lies between equal ends, so tied values need no further pass.
+    return lo, hi, F.when(lo == hi, F.lit(0.0)).otherwise(bound)
 
 
 def _ge(v: Column, lo: Column) -> Column:
@@ -150,9 +151,10 @@ def quantiles_by_group(
         cols += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}"), bound.alias(f"_bound{i}")]
     state = state.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
 
-    # Refine brackets that could still be too large to collect.
+    # Refine brackets that could still be too large to collect.  Every pass
+    # narrows a bracket to a few grid steps or to a single tied value.
     states = [state]
-    for _ in range(8):
+    while True:
         worst = state.agg(F.max(F.greatest(*[F.col(f"_bound{i}") for i in range(nitems)]))).first()[0]
         if worst is None or worst <= max_bracket:
             break
@@ -239,8 +241,10 @@ def _select(
     n = F.col("n")
     for j, name in enumerate(names):
         a, b = values[2 * j], values[2 * j + 1]
-        frac = F.col(f"_frac{j}")
-        q = F.when(n <= 0, F.lit(None)).when(frac == 0, a).otherwise(a + (b - a) * frac)
+        # The same arithmetic as Spark's percentile, so both paths agree to the last digit.
+        pos, below = (n - 1) * F.lit(float(probs[j])), F.col(f"_r{2 * j}")
+        between = (below + 1 - pos) * a + (pos - below) * b
+        q = F.when(n <= 0, F.lit(None)).when((F.col(f"_frac{j}") == 0) | (a == b), a).otherwise(between)
         out.append(q.cast("double").alias(name))
     unresolved = F.lit(False)
     for i in range(nitems):
@@ -287,7 +291,7 @@ def quantile_values(
 ) -> list[float | None]:
     """Exact quantiles of one column, returned to the caller as numbers."""
     row = quantiles_by_group(df.select(column), column, probs, size_bound=size_bound).first()
-    return [row[f"q{j}"] for j in range(len(probs))]
+    return [row[f"q{j}"] if row else None for j in range(len(probs))]  # no row for an empty table
 
 
 def approx_quantiles_by_group(
@@ -319,4 +323,4 @@ def approx_quantiles_by_group(
 
 def approx_quantile_values(df: DataFrame, column: str, probs: Sequence[float], rank_error: float = 0.001) -> list:
     row = approx_quantiles_by_group(df.select(column), column, probs, rank_error=rank_error).first()
-    return [row[f"q{j}"] for j in range(len(probs))]
+    return [row[f"q{j}"] if row else None for j in range(len(probs))]

@@ -63,19 +63,17 @@ def split(df: DataFrame) -> DataFrame:
 
 def prepare(df: DataFrame) -> DataFrame:
     """Clean, trim, split 56/24/20, encode gender and min-max scale the
-    measures, with encoding levels and scale statistics fitted on train."""
+    measures, with scale statistics fitted on train."""
     prepped = trim(data_prep(df))
     parts = split(prepped)
     normalised = parts.withColumn("_gender", F.lower(F.trim(F.col("gender"))))
     train = normalised.where(F.col("split") == "train")
-    encoder = features.fit_one_hot(train, "_gender")
-    encoded = encoder.transform(normalised)
-    male = F.col("_gender_male") if "_gender_male" in encoded.columns else F.lit(0)
+    encoded = features.OneHotModel("_gender", ["male"]).transform(normalised)
     scaler = features.fit_min_max(train, MEASURES)
     return encoded.select(
         KEY,
         "split",
-        male.cast("int").alias("gender_male"),
+        F.col("_gender_male").alias("gender_male"),
         *[scaler.expr(encoded, c).alias(c) for c in MEASURES],
     )
 

@@ -57,7 +57,7 @@ def landuse_code_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def parcels_by_county_landuse(spark: SparkSession, base_dir: str) -> DataFrame:
     props = _properties(spark, base_dir)
     return (
-        props.where(F.col("propertylandusetypeid").isNotNull())
+        props.where(F.col("fips").isNotNull() & F.col("propertylandusetypeid").isNotNull())
         .groupBy("fips", "propertylandusetypeid")
         .agg(F.count(F.lit(1)).alias("num_parcels"))
     )

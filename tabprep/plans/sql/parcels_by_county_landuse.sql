@@ -1,4 +1,4 @@
 -- Properties per county and land-use code.
 SELECT fips, propertylandusetypeid, count(*) AS num_parcels
-FROM properties WHERE propertylandusetypeid IS NOT NULL
+FROM properties WHERE fips IS NOT NULL AND propertylandusetypeid IS NOT NULL
 GROUP BY fips, propertylandusetypeid

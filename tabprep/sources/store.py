@@ -2,8 +2,9 @@
 
 A table at ``location`` is a set of data folders plus a ``_commits`` folder.
 Saving writes the rows to a new folder ``data-<uuid>``, and only after that
-write has fully succeeded creates the next commit file listing the folders
-that make up the table.  Readers follow the newest commit, so a run stopped
+write has fully succeeded publishes the next commit file listing the folders
+that make up the table.  The commit file is written under another name and then
+renamed, and a file that isn't a whole commit is passed over.  Readers follow the newest commit, so a run stopped
 while saving leaves at most an unreferenced folder, which no later run takes
 as complete.  Nothing is ever deleted or overwritten.
 
@@ -47,16 +48,18 @@ class CommittedTable:
 
     def _manifest(self) -> tuple[int, list[str]]:
         versions = self._versions()
-        if not versions:
-            return 0, []
-        fs, path = self._path(_COMMITS, f"{versions[-1]:020d}")
-        stream = fs.open(path)
-        try:
-            jvm = self.spark.sparkContext._jvm
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return versions[-1], json.loads(text)["folders"]
+        for version in reversed(versions):
+            fs, path = self._path(_COMMITS, f"{version:020d}")
+            stream = fs.open(path)
+            try:
+                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            try:
+                return versions[-1], json.loads(text)["folders"]
+            except ValueError:
+                continue  # left by a writer that was stopped
+        return (versions[-1] if versions else 0), []
 
     def folders(self) -> list[str]:
         """Data folders of the newest commit; empty when nothing is saved."""
@@ -73,12 +76,14 @@ class CommittedTable:
 
     def _publish(self, version: int, names: list[str]) -> None:
         fs, path = self._path(_COMMITS, f"{version:020d}")
-        # create(overwrite=False) fails if another writer took this version.
-        out = fs.create(path, False)
+        _, written = self._path(_COMMITS, f"new-{uuid.uuid4().hex}")
+        out = fs.create(written, False)
         try:
             out.write(bytearray(json.dumps({"folders": names}).encode("utf-8")))
         finally:
             out.close()
+        if fs.exists(path) or not fs.rename(written, path):
+            raise RuntimeError(f"another writer published version {version} of {self.location}")
 
     def _write(self, df: DataFrame) -> str:
         name = f"data-{uuid.uuid4().hex}"

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 
 import numpy as np
 import pytest
@@ -271,3 +272,26 @@ def test_rename_columns_by_position_and_mapping(spark):
         rename_columns(df, ["only_one"])
     with pytest.raises(ValueError):
         rename_columns(df, {"nope": "z"})
+
+
+def test_one_hot_names_differ_beyond_case(spark, tmp_path):
+    df = spark.createDataFrame([("Female",), ("female",), ("MALE",), ("Male",), (None,)], "gender string")
+    out = features.fit_one_hot(df, "gender").transform(df)
+    out.write.parquet(f"{tmp_path}/encoded")
+    assert out.columns == ["gender_MALE", "gender_Male_2", "gender_female"]
+    assert sorted(map(tuple, out.collect())) == [(0, 0, 0), (0, 0, 0), (0, 0, 1), (0, 1, 0), (1, 0, 0)]
+
+
+def test_trimming_goes_on_after_the_table_is_empty(spark):
+    df = spark.createDataFrame([(i, 1.0, float(i)) for i in range(20)], "id long, same double, other double")
+    trimmed, fences = clean.remove_outliers(df, ["same", "other"])
+    assert trimmed.count() == 0 and fences[1].lower is None
+    assert clean.outlier_distances(df.limit(0), ["same", "other"], "id").count() == 0
+
+
+def test_both_quantile_paths_agree_to_the_last_digit(spark):
+    rng = random.Random(9)
+    rows = [(g, rng.choice([rng.gauss(0, 1), 0.3])) for g in range(20) for _ in range(rng.randint(1, 300))]
+    df = spark.createDataFrame(rows, "g int, v double")
+    small, large = (sorted(map(tuple, quantiles_by_group(df, "v", [0.1, 0.25, 0.9], ["g"], max_bracket=m).collect())) for m in (500_000, 10))
+    assert small == large

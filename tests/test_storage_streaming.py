@@ -164,3 +164,11 @@ def test_delimited_text_read_with_inferred_types(spark):
     assert sorted((r.k, r.s, r.x) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
     plain = read_delimited(spark, path)
     assert plain.count() == 3 and len(plain.columns) == 4
+
+
+def test_half_written_commit_is_passed_over(spark, tmp_path):
+    where = f"{tmp_path}/extract"
+    os.makedirs(f"{where}/_commits")
+    open(f"{where}/_commits/{1:020d}", "w").close()
+    assert cached(spark, where, lambda: spark.range(3)).count() == 3
+    assert cached(spark, where, None).count() == 3
