@@ -34,6 +34,8 @@ SLICE = 1 << 16
 PIECE_LOOKAHEAD = 3
 #: Pieces whose tokens are remembered, in each Python process.
 REMEMBERED = 300_000
+#: Rank and result of two tokens that no merge joins.
+NO_MERGE = (1 << 40, -1)
 
 
 def byte_characters() -> dict[str, int]:
@@ -112,10 +114,15 @@ class StreamingBPE:
         recent = [c for c in regex.findall(r"[\p{L}\p{N}]", every) if unicodedata.category(c) == "Cn"]
         cut = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         unknown = "".join(c for c in recent if len(cut.pre_tokenize_str(f"!{c}")) == 1)
-        newer = f"--[{unknown}]" if unknown else ""
-        letter, number = rf"[\p{{L}}{newer}]", rf"[\p{{N}}{newer}]"
-        other = rf"[^\s{letter}{number}]"
-        self.pattern = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{letter}++| ?{number}++| ?{other}++|\s+(?!\S)|\s+")
+        self.newer = {*unknown}
+
+        def pieces(newer: str):
+            letter, number = rf"[\p{{L}}{newer}]", rf"[\p{{N}}{newer}]"
+            other = rf"[^\s{letter}{number}]"
+            return regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{letter}++| ?{number}++| ?{other}++|\s+(?!\S)|\s+").findall
+
+        # Taking these letters out is slow, so it is done only where some stand.
+        self.split_plain, self.split_newer = pieces(""), pieces(f"--[{unknown}]" if unknown else "")
         special = [regex.escape(t["content"]) for t in loaded["added_tokens"]]
         self.special = regex.compile("|".join(sorted(special, key=len, reverse=True))) if special else None
         self.special_ids = {t["content"]: t["id"] for t in loaded["added_tokens"]}
@@ -123,21 +130,16 @@ class StreamingBPE:
 
     def _merge(self, ids: list[int]) -> list[int]:
         """Applies merges to a short list of tokens, best rank first and leftmost within a rank."""
-        merges = self.merges
-        while len(ids) > 1:
-            found = [merges[p] + p for p in zip(ids, ids[1:]) if p in merges]
-            if not found:
-                break
-            _, made, a, b = min(found)
-            out, i = [], 0
-            while i < len(ids):
-                if ids[i] == a and i + 1 < len(ids) and ids[i + 1] == b:
-                    out.append(made)
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
+        rank_of, none = self.merges.get, NO_MERGE
+        ranks = [rank_of(p, none) for p in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) != none:
+            i = ranks.index(best)
+            ids[i : i + 2] = [best[1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank_of((ids[i - 1], ids[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank_of((ids[i], ids[i + 1]), none)
         return ids
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -155,15 +157,18 @@ class StreamingBPE:
             out.byteswap()
         return out.tobytes()
 
+    def _split(self, text: str) -> list[str]:
+        return self.split_plain(text) if self.newer.isdisjoint(text) else self.split_newer(text)
+
     def _encode_plain(self, text: str) -> Iterator[bytes]:
         size, at = SLICE, 0
         while at < len(text):
             part = text[at : at + size]
             if at + size >= len(text):
-                yield b"".join(map(self.pieces.__getitem__, self.pattern.findall(part)))
+                yield b"".join(map(self.pieces.__getitem__, self._split(part)))
                 return
             # The last pieces may go on in the next slice; whatever ends well before the end is final.
-            found = self.pattern.findall(part)
+            found = self._split(part)
             end = len(part)
             while found and end > len(part) - PIECE_LOOKAHEAD:
                 end -= len(found.pop())
