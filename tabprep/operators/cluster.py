@@ -9,11 +9,12 @@ passes as one fit.  The same pass also counts rows whose assignment changed
 since the previous centres, so convergence is exact: a converged fit has
 every row in its nearest centre's cluster and every centre at its rows' mean.
 
-Starting centres come from k-means++ seeding on a bounded, seeded sample of
-the rows (at most ``sample_size`` rows reach the driver, whatever the data
-size).  Each restart is first iterated on that sample, and only the best few
-candidates per ``k`` are refined on the full data, so the full-data passes
-start close to a local optimum and need only a few iterations.
+Starting centres are seeded from all rows.  A few passes draw candidates, each
+row with a chance in proportion to its squared distance from the candidates so
+far, so remote groups are found however small they are.  Every row then counts
+for its nearest candidate.  Many k-means++ restarts run on these weighted
+candidates, whose number does not depend on the data, and the best few for each
+``k`` are iterated on all rows until no assignment changes.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.operators.relational import sample_rows
-
-MAX_ITER = 300
+#: Candidates that each seeding pass adds, and the number of these passes.
+CANDIDATES, SEEDING_PASSES = 250, 4
+#: Rows compared with all centres at once.
+BLOCK = 2_048
 
 
 @dataclass
@@ -64,36 +66,70 @@ class KMeansModel:
         return spark.createDataFrame(rows, ["cluster", *self.features])
 
 
-def _kmeans_pp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    n = len(points)
-    centres = [points[rng.integers(n)]]
-    d2 = ((points - centres[0]) ** 2).sum(1)
-    for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(n) if total <= 0 else rng.choice(n, p=d2 / total)
-        centres.append(points[idx])
-        d2 = np.minimum(d2, ((points - points[idx]) ** 2).sum(1))
-    return np.array(centres, dtype="float64")
-
-
-def _local_lloyd(points: np.ndarray, centres: np.ndarray, max_iter: int = MAX_ITER) -> tuple[np.ndarray, float]:
-    """Lloyd iterations on the driver-side sample only (bounded size)."""
-    c = centres.copy()
-    k, d = c.shape
-    sq = (points**2).sum(1)
-    prev = None
-    for _ in range(max_iter):
-        d2 = sq[:, None] - 2.0 * points @ c.T + (c**2).sum(1)[None, :]
-        a = d2.argmin(1)
-        if prev is not None and np.array_equal(a, prev):
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, ties to the lower number, and its squared distance."""
+    which, dist = np.empty(len(x), dtype="int64"), np.empty(len(x))
+    for at in range(0, len(x), BLOCK):
+        part = x[at : at + BLOCK]
+        d2 = sum((part[:, i, None] - centres[:, i]) ** 2 for i in range(centres.shape[1]))
+        which[at : at + BLOCK] = d2.argmin(1)
+        dist[at : at + BLOCK] = d2.min(1)
+    return which, dist
+
+
+def _kmeans_pp(points: np.ndarray, k: int, rng: np.random.Generator, weight: np.ndarray | None = None) -> np.ndarray:
+    weight = np.ones(len(points)) if weight is None else weight
+    chosen = [rng.choice(len(points), p=weight / weight.sum())]
+    d2 = ((points - points[chosen[0]]) ** 2).sum(1)
+    while len(chosen) < k:
+        chance = d2 * weight if (d2 * weight).sum() > 0 else weight
+        chosen.append(rng.choice(len(points), p=chance / chance.sum()))
+        d2 = np.minimum(d2, ((points - points[chosen[-1]]) ** 2).sum(1))
+    return points[chosen].astype("float64")
+
+
+def _local_lloyd(
+    points: np.ndarray, centres: np.ndarray, weight: np.ndarray | None = None, passes: int = 300
+) -> tuple[np.ndarray, float]:
+    """Lloyd iterations on the weighted candidates; the result only starts a fit on all rows."""
+    weight = np.ones(len(points)) if weight is None else weight
+    c, previous = centres.copy(), None
+    for _ in range(passes):
+        nearest, _ = _nearest(points, c)
+        if previous is not None and np.array_equal(nearest, previous):
             break
-        prev = a
-        cnt = np.bincount(a, minlength=k)
-        sums = np.stack([np.bincount(a, weights=points[:, i], minlength=k) for i in range(d)], 1)
-        filled = cnt > 0
-        c[filled] = sums[filled] / cnt[filled, None]
-    d2 = ((points[:, None, :] - c[None, :, :]) ** 2).sum(-1)
-    return c, float(d2.min(1).sum())
+        previous = nearest
+        total = np.bincount(nearest, weights=weight, minlength=len(c))
+        sums = np.stack([np.bincount(nearest, weights=weight * x, minlength=len(c)) for x in points.T], 1)
+        c[total > 0] = sums[total > 0] / total[total > 0, None]
+    return c, float((weight * _nearest(points, c)[1]).sum())
+
+
+def _draw_candidates(rows: DataFrame, features: list[str], key: str, seed: int) -> np.ndarray:
+    """Distinct points drawn from all rows, remote ones with a greater chance.
+
+    A row's exponential waiting time, from a hash of its key, is divided by its
+    squared distance; the rows that come first are a weighted draw without
+    replacement.  Spark keeps only ``CANDIDATES`` rows for each task.
+    """
+    found = np.empty((0, len(features)))
+    for number in range(SEEDING_PASSES):
+        known = found
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(number), F.col(key)), 11) + 1) / F.lit(2.0**53)
+        timed = rows.select(*features, (-F.ln(uniform)).alias("_wait"))
+
+        def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                if len(known):
+                    dist = _nearest(pdf[features].to_numpy(dtype="float64"), known)[1]
+                    pdf = pdf[dist > 0].assign(_wait=pdf["_wait"][dist > 0] / dist[dist > 0])
+                yield pdf
+
+        drawn = timed.mapInPandas(divide, timed.schema).orderBy("_wait", *features).limit(CANDIDATES).collect()
+        if not drawn:
+            break
+        found = np.unique(np.vstack([found, [[r[f] for f in features] for r in drawn]]), axis=0)
+    return found
 
 
 def _step_schema(d: int) -> str:
@@ -122,16 +158,15 @@ def _lloyd_pass(
             if len(x) == 0:
                 continue
             for sid, c, p in sets:
-                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
-                a = d2.argmin(1)
+                a, d2 = _nearest(x, c)
                 k = len(c)
                 slot = acc[sid]
                 slot[0] += np.bincount(a, minlength=k)
                 for i in range(d):
                     slot[1][:, i] += np.bincount(a, weights=x[:, i], minlength=k)
-                slot[2] += np.bincount(a, weights=d2[np.arange(len(a)), a], minlength=k)
+                slot[2] += np.bincount(a, weights=d2, minlength=k)
                 if p is not None:
-                    b = ((x[:, None, :] - p[None, :, :]) ** 2).sum(-1).argmin(1)
+                    b, _ = _nearest(x, p)
                     slot[3] += np.bincount(a, weights=(a != b).astype("float64"), minlength=k)
                 else:
                     slot[3] += np.bincount(a, minlength=k)
@@ -176,18 +211,17 @@ class _Fit:
 
 
 def lloyd(
-    feats: DataFrame, features: list[str], starts: dict[int, np.ndarray], max_iter: int = MAX_ITER
+    feats: DataFrame, features: list[str], starts: dict[int, np.ndarray], max_iter: int | None = None
 ) -> dict[int, _Fit]:
     """Run Lloyd iterations from each start until no assignment changes.
 
-    An empty cluster keeps its centre.  Returns the converged fits, whose
-    ``iterations`` counts assignment passes including the final, unchanged one.
+    An empty cluster keeps its centre.  ``iterations`` of a fit counts assignment
+    passes including the final, unchanged one.  Without ``max_iter`` every fit
+    converges: each change lowers the sum of squares, so one that no longer
+    falls means that only rounding still moves rows between equal distances.
     """
     fits = {sid: _Fit(len(c), np.array(c, dtype="float64")) for sid, c in starts.items()}
-    for _ in range(max_iter):
-        active = {sid: f for sid, f in fits.items() if not f.done}
-        if not active:
-            break
+    while active := {sid: f for sid, f in fits.items() if not f.done}:
         res = _lloyd_pass(
             feats,
             features,
@@ -200,17 +234,17 @@ def lloyd(
             if r is None:  # no rows at all
                 f.done, f.inertia, f.empty = True, 0.0, True
                 continue
-            f.inertia = float(r["sse"].sum())
+            before, f.inertia = f.inertia, float(r["sse"].sum())
             f.empty = bool((r["cnt"] == 0).any())
-            if f.previous is not None and r["changed"].sum() == 0:
+            stalled = max_iter is None and f.inertia >= before
+            if f.previous is not None and (r["changed"].sum() == 0 or stalled):
                 f.done = True
                 continue
             new = f.centres.copy()
             nonempty = r["cnt"] > 0
             new[nonempty] = r["sums"][nonempty] / r["cnt"][nonempty, None]
             f.previous, f.centres = f.centres, new
-            if f.iterations >= max_iter:
-                f.done = True
+            f.done = f.iterations == max_iter
     return fits
 
 
@@ -224,46 +258,42 @@ def fit_kmeans_many(
     ks: Sequence[int],
     key: str,
     seed: int = 123,
-    restarts: int = 20,
-    sample_size: int = 5_000,
+    restarts: int = 50,
     refine: int = 5,
-    max_iter: int = MAX_ITER,
 ) -> dict[int, KMeansModel]:
     """Best of ``restarts`` k-means++ seeded fits for every ``k`` in ``ks``.
 
-    Restarts are ranked on the sample; the ``refine`` best per ``k`` are
-    iterated on the full data, all fits sharing each pass.  The result per
-    ``k`` is the lowest full-data within-cluster sum of squares among
-    converged fits without an empty cluster.  Rows with a NULL feature must
-    be removed by the caller.
+    Restarts are ranked on weighted candidates that stand for all rows; the
+    ``refine`` best per ``k`` are iterated on the full data, all fits sharing
+    each pass.  The result per ``k`` is the lowest full-data within-cluster sum
+    of squares among fits without an empty cluster.  Rows with a NULL feature
+    must be removed by the caller.
     """
     features = list(features)
-    feats = df.select(*[F.col(f).cast("double").alias(f) for f in features]).persist(StorageLevel.MEMORY_AND_DISK)
-    sample = sample_rows(df.select(key, *features), sample_size, seed, key).collect()
-    points = np.array([[float(r[f]) for f in features] for r in sample], dtype="float64")
+    feats = df.select(F.col(key).alias("_key"), *[F.col(f).cast("double").alias(f) for f in features])
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    points = _draw_candidates(feats, features, "_key", seed)
+    weight = np.ones(0)
+    if len(points):
+        near = _lloyd_pass(feats, features, {0: points}, {})[0]
+        used = near["cnt"] > 0
+        points, weight = near["sums"][used] / near["cnt"][used, None], near["cnt"][used]
     starts: dict[int, np.ndarray] = {}
     owner: dict[int, int] = {}
-    sid = 0
     for k in ks:
-        if not len(points):
-            starts[sid], owner[sid] = np.zeros((k, len(features))), k
-            sid += 1
-            continue
         local = []
-        for r in range(restarts):
+        for r in range(restarts if len(points) else 0):
             rng = np.random.default_rng([seed, k, r])
-            local.append(_local_lloyd(points, _kmeans_pp(points, min(k, len(points)), rng), max_iter))
+            local.append(_local_lloyd(points, _kmeans_pp(points, min(k, len(points)), rng, weight), weight))
         local.sort(key=lambda cand: cand[1])
-        kept: list[np.ndarray] = []
+        kept: list[np.ndarray] = [] if local else [np.zeros((k, len(features)))]
         for centres, _ in local:
-            if len(kept) >= refine:
-                break
-            if not any(np.allclose(np.sort(centres, 0), np.sort(other, 0)) for other in kept):
+            if len(kept) < refine and not any(np.allclose(np.sort(centres, 0), np.sort(other, 0)) for other in kept):
                 kept.append(centres)
         for centres in kept:
-            starts[sid], owner[sid] = centres, k
-            sid += 1
-    fits = lloyd(feats, features, starts, max_iter)
+            owner[len(starts)] = k
+            starts[len(starts)] = centres
+    fits = lloyd(feats, features, starts)
     feats.unpersist()
     models: dict[int, KMeansModel] = {}
     for k in ks:
@@ -279,13 +309,13 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, key: str, **kwarg
 
 
 def fit_kmeans_from(
-    df: DataFrame, features: Sequence[str], start: Sequence[Sequence[float]], max_iter: int = MAX_ITER
+    df: DataFrame, features: Sequence[str], start: Sequence[Sequence[float]], max_iter: int | None = None
 ) -> KMeansModel:
     """Deterministic Lloyd iterations from given start centres.
 
     Clusters keep the numbering of ``start``; ties go to the lower number; an
-    empty cluster keeps its centre.  Stops when no assignment changes or after
-    ``max_iter`` rounds.
+    empty cluster keeps its centre.  Stops when no assignment changes or, if
+    ``max_iter`` is given, after so many rounds.
     """
     features = list(features)
     feats = df.select(*[F.col(f).cast("double").alias(f) for f in features]).persist(StorageLevel.MEMORY_AND_DISK)

@@ -91,7 +91,7 @@ def fixed_start(df: DataFrame, k: int = 3) -> DataFrame:
     with the smallest ids; returns each flower's cluster and the rounds run."""
     scaled, names = standardised(df, FEATURES)
     start = [[float(r[n]) for n in names] for r in scaled.orderBy(KEY).limit(k).collect()]
-    model = cluster.fit_kmeans_from(scaled, names, start)
+    model = cluster.fit_kmeans_from(scaled, names, start, max_iter=300)
     return model.transform(scaled, "cluster").select(
         KEY, F.col("cluster").cast("int"), F.lit(model.iterations).cast("int").alias("rounds")
     )
