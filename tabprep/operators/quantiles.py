@@ -306,14 +306,16 @@ def approx_quantiles_by_group(
     """Approximate quantiles per group with an exact count.
 
     Each quantile is a stored value of the group whose rank lies within
-    ``rank_error * n`` of the exact position; one aggregate with a mergeable
-    sketch, so its memory does not grow with the group.
+    ``rank_error * n`` of the exact position, or next to that position where
+    this is less than one rank; one aggregate with a mergeable sketch, so its
+    memory does not grow with the group.
     """
     group_cols = list(group_cols)
     names = list(names) if names is not None else [f"q{j}" for j in range(len(probs))]
     v = clean_value(df, value)
-    # Twice the requested accuracy leaves room for the rank convention.
-    accuracy = int(2.0 / rank_error) + 1
+    # The sketch aims at rank ceil(n p), up to one below (n - 1) p.  This accuracy leaves room
+    # for that from the size on at which the bound spans a whole rank; smaller groups are exact.
+    accuracy = int(5.0 / rank_error)
     exprs = [F.count(v).alias("n"), F.percentile_approx(v, list(probs), accuracy).alias("_q")]
     agg = df.groupBy(*group_cols).agg(*exprs) if group_cols else df.agg(*exprs)
     return agg.select(
