@@ -41,11 +41,25 @@ def fingerprint(text: Column) -> Column:
     return F.concat(F.substring(root, 1, ROOT_DIGITS), pieces)
 
 
+def _numbered_pieces(fingerprint: Column) -> Column:
+    """A fingerprint's piece digests; those that stand there before have their number after them."""
+    pieces = F.regexp_extract_all(F.substring(fingerprint, ROOT_DIGITS + 1, F.length(fingerprint)), F.lit(f".{{{PIECE_DIGITS}}}"), F.lit(0))
+    runs = F.regexp_extract_all(F.array_join(F.sort_array(pieces), ""), F.lit(f"(.{{{PIECE_DIGITS}}})\\1*"), F.lit(0))
+    piece, times = lambda run: F.substring(run, 1, PIECE_DIGITS), lambda run: (F.length(run) / PIECE_DIGITS).cast("int")
+    repeats = F.transform(
+        F.filter(runs, lambda run: F.length(run) > PIECE_DIGITS),
+        lambda run: F.transform(F.sequence(F.lit(2), times(run)), lambda i: F.concat(piece(run), i.cast("string"))),
+    )
+    return F.concat(F.transform(runs, piece), F.flatten(repeats))
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Share of pieces that two fingerprints have in common, from 0 to 1; 1 for equal roots."""
-    pieces = lambda f: F.array_distinct(F.regexp_extract_all(F.substring(f, ROOT_DIGITS + 1, F.length(f)), F.lit(f".{{{PIECE_DIGITS}}}"), F.lit(0)))
-    both = F.size(F.array_intersect(pieces(a), pieces(b)))
-    total = F.size(pieces(a)) + F.size(pieces(b))
+    """Share of pieces that two fingerprints have in common, from 0 to 1; 1 for equal roots.
+
+    A piece counts as often as both fingerprints hold it.
+    """
+    both = F.size(F.array_intersect(_numbered_pieces(a), _numbered_pieces(b)))
+    total = (F.length(a) + F.length(b) - 2 * ROOT_DIGITS) / PIECE_DIGITS
     same = F.substring(a, 1, ROOT_DIGITS) == F.substring(b, 1, ROOT_DIGITS)
     return F.when(same, F.lit(1.0)).when(total > 0, 2.0 * both / total).otherwise(F.lit(0.0))
 

@@ -1,5 +1,8 @@
 """Document fingerprints: equality, likeness that follows the edit, and places of edits."""
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tabprep.llm import fingerprints as fp
@@ -24,6 +27,19 @@ def test_roots_likeness_and_places(spark):
     assert [tuple(e) for e in got[2].edits] == [(1, 19)]
 
 
+def test_repeated_lines_count_as_often_as_both_texts_hold_them(spark):
+    text = "The same line.\n" * 90 + "Another line.\n" * 30
+    rng = random.Random(1)
+    some = lambda: "".join(rng.choices(["one.", "two.", "three."], k=rng.randint(1, 40)))
+    rows = [(text, text[: len(text) * 3 // 4] + "".join(f"New line {i}.\n" for i in range(30)))] + [(some(), some()) for _ in range(30)]
+    near = fp.likeness(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b")))
+    got = [r.near for r in spark.createDataFrame(rows, "a string, b string").select(near.alias("near")).collect()]
+    assert 0.7 < got[0] < 0.8
+    for (a, b), found in zip(rows[1:], got[1:]):
+        a, b = (Counter(t.split(".")[:-1]) for t in (a, b))
+        assert abs(found - 2 * (a & b).total() / (a.total() + b.total())) < 1e-12
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, 1), (1, "", 2), (1, "", 2), (2, "word. " * 100000, 3), (3, "x" * 500000, 3)], "doc_id long, text string, tree int")
     got = fp.fingerprint_documents(docs).collect()
