@@ -4,14 +4,16 @@ The automaton accepts every run of consecutive words of every notice.  A text
 streams through it once and yields, for each word, the longest run ending
 there that some notice contains.  Long runs that follow each other in the same
 notice are chained into one covered span, so a notice with changed or missing
-words is still found; its score is the covered share of the notice.  Short
+words is still found; its score is the covered share of the notice.  A run that
+stands several times in a notice is tried at each of its places.  Short
 phrases that name a licence are read off the same pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,12 +42,27 @@ class State:
     length: int
     link: int = -1
     next: dict[bytes, int] = field(default_factory=dict)
-    #: For each notice that holds this state's runs: the position after one of them.
-    ends: dict[int, int] = field(default_factory=dict)
+    #: For each notice that holds this state's runs: the positions after them.
+    ends: dict[int, set[int]] = field(default_factory=dict)
     #: Phrases (label, number of words) that end wherever this state is reached.
     phrases: list[tuple[str, int]] = field(default_factory=list)
 
 
+@dataclass(frozen=True, slots=True)
+class Placed:
+    """A run at one of its places in a notice, as the last one of the chain that covers most."""
+
+    run: int
+    length: int
+    #: Positions after the run, in the text and in the notice.
+    end: int
+    to: int
+    #: Where the chain starts in the text, its words of the notice, and the run before.
+    start: int
+    covered: int
+    before: Placed | None
+
+
 @dataclass(frozen=True)
 class Cover:
     """A span of the text that follows a notice: words from ``start`` up to ``end``."""
@@ -70,8 +87,8 @@ class LicenceScanner:
             self._add(words(phrase.encode()), None)
         for s in sorted(self.states[1:], key=lambda s: -s.length):  # a run's shorter endings occur where it does
             above = self.states[s.link].ends
-            for t, end in s.ends.items():
-                above.setdefault(t, end)
+            for t, ends in s.ends.items():
+                above.setdefault(t, set()).update(ends)
         for phrase, label in phrases.items():
             tokens = words(phrase.encode())
             at = 0
@@ -86,7 +103,7 @@ class LicenceScanner:
         for i, w in enumerate(tokens):
             last = self._extend(last, w)
             if template is not None:
-                self.states[last].ends.setdefault(template, i + 1)
+                self.states[last].ends.setdefault(template, set()).add(i + 1)
 
     def _extend(self, last: int, w: bytes) -> int:
         """The state of the run that ends with ``w`` after ``last``; makes it if needed."""
@@ -143,30 +160,43 @@ class LicenceScanner:
         return named, self._chain(runs)
 
     def _chain(self, runs: list[tuple[int, int, int]]) -> list[Cover]:
-        """Joins runs that follow each other in a notice; one pass, one open chain for each notice."""
-        open_: dict[int, list[int]] = {}  # start and end in the text, end in the notice, words covered
+        """Joins runs that follow each other in a notice; every run counts in one span for each notice."""
+        placed: dict[int, list[Placed]] = {}  # by notice, in text order
         done = []
-
-        def close(t: int) -> None:
-            start, end, _, covered = open_.pop(t)
-            done.append(Cover(t, start, end, min(1.0, covered / self.templates[t][1])))
-
-        for end, length, state in runs:
-            for t, to in self.states[state].ends.items():
-                start, begins = end - length, to - length
-                if t in open_:
-                    chain = open_[t]
-                    # Runs may share words; the shared ones count once.
-                    shared = max(0, chain[1] - start, chain[2] - begins)
-                    if shared < length and start - chain[1] <= MAX_GAP and begins - chain[2] <= MAX_GAP and to > chain[2]:
-                        chain[1:] = [end, to, chain[3] + length - shared]
-                        continue
-                    close(t)
-                open_[t] = [start, end, to, length]
-        for t in list(open_):
-            close(t)
+        for run, (end, length, state) in enumerate(runs):
+            start = end - length
+            for t, ends in self.states[state].ends.items():
+                earlier = placed.setdefault(t, [])
+                near = list(takewhile(lambda p: start - p.end <= MAX_GAP, reversed(earlier)))
+                if not near:
+                    done += self._covers(t, earlier)
+                    earlier.clear()
+                for to in ends:
+                    covered, begins, before = length, start, None
+                    for p in near:
+                        # Runs may share words; the shared ones count once.
+                        shared = max(0, p.end - start, p.to - to + length)
+                        if shared < length and to - length - p.to <= MAX_GAP and to > p.to and (p.covered + length - shared, p.start) > (covered, begins):
+                            covered, begins, before = p.covered + length - shared, p.start, p
+                    earlier.append(Placed(run, length, end, to, begins, covered, before))
+        for t, earlier in placed.items():
+            done += self._covers(t, earlier)
         return sorted(done, key=lambda c: (c.start, c.template))
 
+    def _covers(self, t: int, placed: list[Placed]) -> Iterator[Cover]:
+        """The chains that cover most of notice ``t``, each without runs of those before it."""
+        used = set()
+        for last in sorted(placed, key=lambda p: (-p.covered, -p.start)):
+            if last.run in used:
+                continue
+            first, covered = last, 0
+            used.add(last.run)
+            while first.before and first.before.run not in used:
+                covered += first.covered - first.before.covered
+                first = first.before
+                used.add(first.run)
+            yield Cover(t, first.end - first.length, last.end, min(1.0, (covered + first.length) / self.templates[t][1]))
+
 
 PHRASE = pa.struct([("start", pa.int32()), ("label", pa.string())])
 NOTICE = pa.struct([("label", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("share", pa.float64())])

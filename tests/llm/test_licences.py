@@ -18,7 +18,7 @@ def test_runs_and_phrases_equal_brute_force():
         named, _ = scanner.scan(text)
         want = [(i, label) for p, label in phrases.items() for i in range(len(text)) if text[i : i + len(p.split())] == p.encode().split()]
         assert sorted(named) == sorted(want)
-        # Every state knows a true place in each notice that holds its runs.
+        # Every state knows all places of its runs in each notice.
         runs = {tuple(t.encode().split()[i:j]) for _, t in templates for i in range(10) for j in range(i + 1, 11)}
         for i in range(len(text)):
             for j in range(i + 1, len(text) + 1):
@@ -30,8 +30,9 @@ def test_runs_and_phrases_equal_brute_force():
                 held = at >= 0 and bool(scanner.states[at].ends)
                 assert held == (tuple(text[i:j]) in runs)
                 if held:
-                    for t, end in scanner.states[at].ends.items():
-                        assert templates[t][1].encode().split()[end - (j - i) : end] == text[i:j]
+                    for t, (_, notice) in enumerate(templates):
+                        notice = notice.encode().split()
+                        assert scanner.states[at].ends.get(t, set()) == {end for end in range(j - i, len(notice) + 1) if notice[end - (j - i) : end] == text[i:j]}
 
 
 def test_edited_notice_is_one_covered_span():
@@ -45,6 +46,17 @@ def test_edited_notice_is_one_covered_span():
     assert scanner.templates[best.template][0] == "mit" and best.share > 0.9 and best.start == 7
 
 
+def test_run_that_stands_twice_in_a_notice_continues_the_chain():
+    scanner = lic.LicenceScanner(TEMPLATES, PHRASES)
+    notice = " ".join(dict(TEMPLATES)["bsd"].split())
+    notice = notice.replace("met: ", "met: 1. ").replace("disclaimer. ", "disclaimer. 2. ").replace("notice, this list of conditions and", "notice unmodified, this list of conditions, and", 1)
+    text = lic.words(notice.encode())
+    for copies in (1, 3):
+        _, covers = scanner.scan(text * copies)
+        found = [(c.start, c.end, c.share) for c in covers if scanner.templates[c.template][0] == "bsd"]
+        assert found == [(i * len(text), (i + 1) * len(text), 1.0) for i in range(copies)]
+
+
 def test_odd_rows(spark):
     rows = [(1, "Under the MIT license; mit-license!", "x"), (None, None, "x"), (3, "", None), (3, "", None), (4, "A CC BY text " * 5000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, notices string")
