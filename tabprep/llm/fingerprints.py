@@ -18,6 +18,8 @@ SECTION, PARAGRAPH = "\n\n", "\n"
 #: A piece: up to 40 characters and the punctuation that follows them.
 PIECE = r"[^.!?,;\n]{1,40}[.!?,;\n]*|[.!?,;\n]+"
 ROOT_DIGITS, PIECE_DIGITS = 32, 6
+#: Digits of a digest in the tree, and of a section's or paragraph's number.
+TREE_DIGITS, PLACE_DIGITS = 64, 10
 
 
 def tree(text: Column) -> Column:
@@ -64,21 +66,34 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(same, F.lit(1.0)).when(total > 0, 2.0 * both / total).otherwise(F.lit(0.0))
 
 
+def _place(i: Column) -> Column:
+    return F.lpad(i.cast("string"), PLACE_DIGITS, "0")
+
+
+def _lacking(known: Column, placed: Column, levels: int) -> Column:
+    """Places of the digests in ``placed`` that ``known`` lacks, in order.
+
+    ``placed`` has strings of a digest and its place.  Both are sorted into one
+    list, where a known digest stands right before its places, so the time does
+    not grow with the square of a text's lines.
+    """
+    width = levels * PLACE_DIGITS
+    listed = F.concat(F.transform(F.array_distinct(known), lambda d: F.rpad(d, TREE_DIGITS + width, " ")), placed)
+    rest = F.regexp_replace(F.array_join(F.sort_array(listed), ""), f"(.{{{TREE_DIGITS}}}) {{{width}}}(?:\\1[0-9]{{{width}}})*+", "")
+    return F.sort_array(F.regexp_extract_all(rest, F.lit(f".{{{TREE_DIGITS}}}(.{{{width}}})"), F.lit(1)))
+
+
 def edits(old: Column, new: Column) -> Column:
     """Places (section and paragraph, from 0) in the new tree whose text the old tree doesn't have.
 
     Branches whose digest the old tree has are skipped whole.
     """
-    known_sections = F.transform(old["sections"], lambda s: s["digest"])
-    known = F.flatten(F.transform(old["sections"], lambda s: s["paragraphs"]))
-
-    def changed(s: Column, i: Column) -> Column:
-        places = F.transform(s["paragraphs"], lambda p, j: F.struct(i.alias("section"), j.alias("paragraph"), p.alias("digest")))
-        return F.when(F.array_contains(known_sections, s["digest"]), F.array().cast("array<struct<section:int,paragraph:int,digest:string>>")).otherwise(F.filter(places, lambda p: ~F.array_contains(known, p["digest"])))
-
-    found = F.flatten(F.transform(new["sections"], changed))
+    sections = _lacking(F.transform(old["sections"], lambda s: s["digest"]), F.transform(new["sections"], lambda s, i: F.concat(s["digest"], _place(i))), 1)
+    paragraphs = F.transform(sections, lambda i: F.transform(new["sections"][i.cast("int")]["paragraphs"], lambda p, j: F.concat(p, i, _place(j))))
+    found = _lacking(F.flatten(F.transform(old["sections"], lambda s: s["paragraphs"])), F.flatten(paragraphs), 2)
     nothing = F.array().cast("array<struct<section:int,paragraph:int>>")
-    return F.when(old["root"] == new["root"], nothing).otherwise(F.transform(found, lambda p: F.struct(p["section"], p["paragraph"])))
+    number = lambda place, level: F.substring(place, level * PLACE_DIGITS + 1, PLACE_DIGITS).cast("int")
+    return F.when(old["root"] == new["root"], nothing).otherwise(F.transform(found, lambda p: F.struct(number(p, 0).alias("section"), number(p, 1).alias("paragraph"))))
 
 
 def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,7 +105,8 @@ def compare_versions(pairs: DataFrame) -> DataFrame:
     """Fingerprints of two versions of each document, and of its neighbour, compared.
 
     ``pairs`` has ``doc_id``, ``text``, ``fingerprint``, ``edited`` (the other
-    version's text) and ``next_fingerprint``.
+    version's text) and ``next_fingerprint``.  ``edits`` has the places in the
+    other version whose text the document lacks.
     """
     return pairs.select(
         "doc_id",
@@ -99,6 +115,8 @@ def compare_versions(pairs: DataFrame) -> DataFrame:
         "fingerprint",
         fingerprint(F.col("edited")).alias("edited_fingerprint"),
         "next_fingerprint",
+        tree(F.col("text")).alias("tree"),
+        tree(F.col("edited")).alias("edited_tree"),
     ).select(
         "doc_id",
         "n_chars",
@@ -107,4 +125,5 @@ def compare_versions(pairs: DataFrame) -> DataFrame:
         "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        edits(F.col("tree"), F.col("edited_tree")).alias("edits"),
     )

@@ -40,6 +40,18 @@ def test_repeated_lines_count_as_often_as_both_texts_hold_them(spark):
         assert abs(found - 2 * (a & b).total() / (a.total() + b.total())) < 1e-12
 
 
+def test_compared_versions_name_the_places_of_edits(spark):
+    rng = random.Random(2)
+    some = lambda: "\n\n".join("\n".join(rng.choices("abcdef", k=rng.randint(1, 5))) for _ in range(rng.randint(1, 4)))
+    rows = [(i, some(), some()) for i in range(40)] + [(40, "a\nb", "a\nb"), (41, "x\n" * 50000, "x\n" * 50000 + "y"), (42, "", "a")]
+    pairs = spark.createDataFrame(rows, "doc_id long, text string, edited string")
+    pairs = pairs.withColumn("fingerprint", fp.fingerprint(F.col("text"))).withColumn("next_fingerprint", F.col("fingerprint"))
+    got = {r.doc_id: [tuple(e) for e in r.edits] for r in fp.compare_versions(pairs).collect()}
+    for i, old, new in rows:
+        known = {line for part in old.split("\n\n") for line in part.split("\n")}
+        assert got[i] == [(s, p) for s, part in enumerate(new.split("\n\n")) for p, line in enumerate(part.split("\n")) if line not in known]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, 1), (1, "", 2), (1, "", 2), (2, "word. " * 100000, 3), (3, "x" * 500000, 3)], "doc_id long, text string, tree int")
     got = fp.fingerprint_documents(docs).collect()
