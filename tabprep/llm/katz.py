@@ -11,7 +11,9 @@ Words travel as 64-bit hashes.  A text's tokens meet the training counts of
 their pairs in one shuffle by the word: all pairs of a word, from all texts,
 are in one group, so its count is known there.  Words that make up more than
 one in ``COMMON`` tokens, of which there are fewer than ``COMMON``, are counted
-before, so their pairs can be spread over all groups.
+before, so their pairs can be spread over all groups.  Pairs that are as common
+are counted before as well, and each one's occurrences are spread.  A text
+sends a pair once, with the number of further occurrences if there are any.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ COMMON = 1000
 TOKENS, TEXTS, GROUP = 1 << 21, 1 << 15, 3 << 20
 #: Rows that a group returns at once.
 ROWS = 100_000
-PACKED = ("words", "pairs", "befores", "places", "texts")
+PACKED = ("words", "pairs", "befores", "places", "texts", "repeated", "further")
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -82,8 +84,12 @@ def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, reduce(np.logical_or, (c[1:] != c[:-1] for c in sorted_columns))])
 
 
-def _count_words(batches):
-    """Counts of training words, for some texts at a time."""
+def _pair_keys(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return words ^ (before * 31)
+
+
+def _learnt_words(batches) -> Iterator[np.ndarray]:
+    """Words of the training texts, for some texts at a time."""
     held, size = [], 0
     for batch in batches:
         for text, learn in zip(batch.column("text"), batch.column("learn").to_pylist()):
@@ -91,36 +97,55 @@ def _count_words(batches):
                 held.append(word_hashes(text.as_py() or b""))
                 size += len(held[-1])
             if size > TOKENS:
-                yield _word_counts(held)
+                yield np.concatenate(held)
                 held, size = [], 0
     if held:
-        yield _word_counts(held)
+        yield np.concatenate(held)
 
 
-def _word_counts(held: list[np.ndarray]) -> pa.RecordBatch:
-    words, n = np.unique(np.concatenate(held), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
+def _count_words(batches):
+    """Counts of training words."""
+    for words in _learnt_words(batches):
+        words, n = np.unique(words, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
+
 
+def _count_pairs(batches, common: np.ndarray):
+    """Counts of training pairs whose words are both common."""
+    for words in _learnt_words(batches):
+        before, known = np.roll(words, 1), np.isin(words, common)
+        both = known & np.roll(known, 1)
+        words, before = words[both], before[both]
+        _, first, n = np.unique(_pair_keys(words, before), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words[first]), pa.array(before[first]), pa.array(n)], ["word", "before", "n"])
 
-def _pack(texts: list[tuple[np.ndarray, bool, pa.Scalar]], first: int, groups: int, common: np.ndarray) -> pa.RecordBatch:
+
+def _pack(texts: list[tuple[np.ndarray, bool, pa.Scalar]], first: int, groups: int, common: np.ndarray, common_pairs: np.ndarray) -> pa.RecordBatch:
     """Tokens of some texts, sorted and packed: one row for each group of words, the first also with the texts' ids."""
     ids = pa.array([i.as_py() for *_, i in texts], texts[0][2].type)
     words = np.concatenate([t for t, *_ in texts])
     before = np.roll(words, 1)  # every text ends with the boundary, so the first word has it before it
-    number = np.repeat(np.arange(len(texts)) * 2 + [learn for _, learn, _ in texts], [len(t) for t, *_ in texts])
-    mixed = np.where(np.isin(words, common), words ^ (before * 31), words).view(np.uint64)
+    number = np.repeat((np.arange(len(texts)) * 2 + [learn for _, learn, _ in texts]).astype("<u2"), [len(t) for t, *_ in texts])
+    mixed = np.where(np.isin(words, common), _pair_keys(words, before), words)
+    elsewhere = xxhash.xxh64_intdigest(first.to_bytes(8, "little")) >> 1  # common pairs go to another group from each row of texts
+    mixed = np.where(np.isin(mixed, common_pairs), mixed + elsewhere, mixed).view(np.uint64)
     group = ((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(groups)
     order = np.lexsort((before, words, group))
     group, words, before, number = group[order], words[order], before[order], number[order]
+    once = _starts(group, words, before, number)  # the sort keeps a pair's texts in order
+    further = np.diff(once, append=len(group)).astype("<u4") - np.uint32(1)
+    group, words, before, number = (c[once] for c in (group, words, before, number))
     rows = []
     ends = np.append(_starts(group), len(group))
     for a, b in zip(ends[:-1], ends[1:]):
         pairs = _starts(words[a:b], before[a:b])
         of_word = _starts(words[a:b][pairs])
+        repeated = np.flatnonzero(further[a:b])
         rows.append((
             int(group[a]), first,
             words[a:b][pairs][of_word].tobytes(), np.diff(of_word, append=len(pairs)).astype("<u4").tobytes(),
-            before[a:b][pairs].tobytes(), np.diff(pairs, append=b - a).astype("<u4").tobytes(), number[a:b].astype("<u2").tobytes(),
+            before[a:b][pairs].tobytes(), np.diff(pairs, append=b - a).astype("<u4").tobytes(), number[a:b].tobytes(),
+            repeated.astype("<u4").tobytes(), further[a:b][repeated].tobytes(),
         ))
     kinds = (pa.int32(), pa.int64(), *repeat(pa.binary(), len(PACKED)))
     told = pa.array([ids.to_pylist()] + [None] * (len(rows) - 1), pa.list_(ids.type))
@@ -131,11 +156,11 @@ SUMS = ["n_tokens", "n_known", "base", "score", *(f"seen{r}" for r in range(1, D
 FOUND = "text long, word long, before long, n long, word_n long, sums array<double>"
 
 
-def _score(packed: pa.Table, unigram, common: dict[int, int]) -> Iterator[pa.RecordBatch]:
+def _score(packed: pa.Table, unigram, common: dict[int, int], common_pairs: dict[int, int]) -> Iterator[pa.RecordBatch]:
     """Counts pairs and sums what the texts' tokens give.
 
-    Returns pairs (``word``, ``before``, their training count ``n`` and that of the
-    word), sums for each text, each text's pairs that training lacks (``text``,
+    Returns pairs but the common ones (``word``, ``before``, their training count
+    ``n`` and that of the word), sums for each text, each text's pairs that training lacks (``text``,
     ``before``, ``n`` tokens), and texts' ids.
     """
     joined = lambda c, kind: np.frombuffer(b"".join(packed.column(c).to_pylist()), kind)
@@ -147,22 +172,37 @@ def _score(packed: pa.Table, unigram, common: dict[int, int]) -> Iterator[pa.Rec
     begins = np.cumsum(held) - held
     texts = np.repeat(packed.column("first").to_numpy() - begins, held) + np.arange(held.sum())
     text = (number >> 1) + np.repeat(begins.astype(np.int32), np.diff(ends, prepend=0))
-    learnt = np.add.reduceat(number & 1, np.cumsum(places, dtype=np.int64) - places, dtype=np.int64)  # training tokens of each packed pair
+    repeated = joined("repeated", "<u4") + np.repeat(np.append(0, ends[:-1]), [len(t) // 4 for t in packed.column("repeated").to_pylist()])
+    further = joined("further", "<u4").astype(np.int64)
+    pair_ends = np.cumsum(places, dtype=np.int64)
+    learnt = np.add.reduceat(number & 1, pair_ends - places, dtype=np.int64)  # training tokens of each packed pair
+    np.add.at(learnt, np.searchsorted(pair_ends, repeated, "right"), further * (number[repeated] & 1))
     order = np.lexsort((before, word))
     starts = _starts(word[order], before[order])
     pair = np.empty(len(order), np.int32)
     pair[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(order)))
     n, word, before = np.add.reduceat(learnt[order], starts), word[order][starts], before[order][starts]
+    spread = np.flatnonzero(np.isin(_pair_keys(word, before), np.array([*common_pairs], np.int64)))
+    n[spread] = [common_pairs[k] for k in _pair_keys(word[spread], before[spread]).tolist()]
     starts = _starts(word)
     word_n = np.repeat([common.get(w, c) for w, c in zip(word[starts].tolist(), np.add.reduceat(n, starts).tolist())], np.diff(starts, append=len(word)))
 
+    own_pairs = n > 0
+    own_pairs[spread] = False
+
     # Every token gives its own part, and as the word before the next token that one's denominator.
     own = np.where(n > 0, np.log10(np.maximum(n, 1)), unigram(word_n)) - np.where(word_n > 0, np.log10(word_n + SPARE), 0)
     gives = {"n_tokens": lambda: np.ones(len(n)), "n_known": lambda: word_n > 0, "base": lambda: np.log10(word_n + 0.1), "score": lambda: own}
     gives |= {f"seen{r}": lambda r=r: n == r for r in range(1, DISCOUNTED + 1)}
     pair = np.repeat(pair, places)
-    sums = np.stack([np.bincount(text, gives[c]()[pair], len(texts)) for c in SUMS], 1)
-    kept, new = np.flatnonzero(n > 0), np.flatnonzero(n[pair] == 0)
+
+    def by_text(given: np.ndarray) -> np.ndarray:
+        return np.bincount(text, given[pair], len(texts)) + np.bincount(text[repeated], given[pair[repeated]] * further, len(texts))
+
+    sums = np.stack([by_text(gives[c]()) for c in SUMS], 1)
+    kept, new = np.flatnonzero(own_pairs), np.flatnonzero(n[pair] == 0)
+    new_n, unseen = np.ones(len(new), np.int64), n[pair[repeated]] == 0
+    new_n[np.searchsorted(new, repeated[unseen])] += further[unseen]
 
     fields = [*(pa.field(c, pa.int64()) for c in ("text", "word", "before", "n", "word_n")), pa.field("sums", pa.list_(pa.float64())), pa.field("id", packed.schema.field("ids").type.value_type)]
 
@@ -174,7 +214,7 @@ def _score(packed: pa.Table, unigram, common: dict[int, int]) -> Iterator[pa.Rec
     yield from rows(len(kept), word=word[kept], before=before[kept], n=n[kept], word_n=word_n[kept])
     some = np.flatnonzero(sums[:, 0])
     yield from rows(len(some), text=texts[some], sums=[*sums[some]])
-    yield from rows(len(new), text=texts[text[new]], before=before[pair[new]], n=np.ones(len(new), np.int64))
+    yield from rows(len(new), text=texts[text[new]], before=before[pair[new]], n=new_n)
     for first, ids in zip(packed.column("first").to_pylist(), packed.column("ids").to_pylist()):
         if ids is not None:
             yield from rows(len(ids), text=np.arange(first, first + len(ids)), id=ids)
@@ -194,6 +234,11 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
     total = words.select(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words"), *_how_many("n")).first()
     tokens = total["tokens"]
     common = {r.word: r.n for r in words.where(F.col("n") > tokens / COMMON).collect()}  # fewer than COMMON
+    common_words = np.array([*common], np.int64)
+    counted = source.select("text", "learn").mapInArrow(lambda batches: _count_pairs(batches, common_words), "word long, before long, n long")
+    often = counted.groupBy("word", "before").agg(F.sum("n").alias("n")).where(F.col("n") > tokens / COMMON).collect()  # fewer than COMMON
+    keys = _pair_keys(np.array([r.word for r in often], np.int64), np.array([r.before for r in often], np.int64))
+    common_pairs = {k: r.n for k, r in zip(keys.tolist(), often)}
     factors = discounts(total[2:])
     freed = sum((1 - factors[r]) * r * total[f"n{r}"] for r in range(1, DISCOUNTED + 1))
 
@@ -203,26 +248,27 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
     groups = max(1, -(-tokens // GROUP))
 
     def pack(batches):
-        first, common_words = TaskContext.get().partitionId() << 36, np.array([*common], np.int64)
+        first = TaskContext.get().partitionId() << 36
         held, size = [], 0
         for batch in batches:
             for text, learn, name in zip(batch.column("text"), batch.column("learn").to_pylist(), batch.column("id")):
                 held.append((word_hashes(text.as_py() or b""), learn, name))
                 size += len(held[-1][0])
                 if size > TOKENS or len(held) == TEXTS:
-                    yield _pack(held, first, groups, common_words)
+                    yield _pack(held, first, groups, common_words, keys)
                     first, held, size = first + len(held), [], 0
         if held:
-            yield _pack(held, first, groups, common_words)
+            yield _pack(held, first, groups, common_words, keys)
 
     kind = source.schema["id"].dataType.simpleString()
     packed = source.mapInArrow(pack, f"part int, first long, {', '.join(f'{c} binary' for c in PACKED)}, ids array<{kind}>")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _score(pa.Table.from_batches(batches), unigram, common)
+        yield from _score(pa.Table.from_batches(batches), unigram, common, common_pairs)
 
     found = save(packed.groupBy("part").applyInArrow(score, f"{FOUND}, id {kind}"), "word-pairs")
-    pairs = found.where("word is not null")
+    told = docs.sparkSession.createDataFrame([(r.word, r.before, r.n, common[r.word]) for r in often], "word long, before long, n long, word_n long")
+    pairs = found.where("word is not null").select(*told.columns).unionByName(told)
     pair_factors = discounts(pairs.select(*_how_many("n")).first())
 
     # What each history keeps for words that never followed it, over the share of those words.

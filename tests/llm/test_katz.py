@@ -76,6 +76,22 @@ def test_scores(spark, texts, monkeypatch, common, size):
     assert all(math.isclose(a, b, rel_tol=1e-9) for g, w in zip(got, sorted(want)) for a, b in zip(g[4:], w[4:]))
 
 
+def test_a_pair_in_all_texts_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(katz, "GROUP", 2000)
+    monkeypatch.setattr(katz, "TEXTS", 10)
+    sizes, score = spark.sparkContext.accumulator(0), katz._score
+
+    def watched(packed, *rest):
+        held = sum(len(t) // 2 for t in packed.column("texts").to_pylist())
+        sizes.add(held > 300)
+        yield from score(packed, *rest)
+
+    monkeypatch.setattr(katz, "_score", watched)
+    docs = spark.createDataFrame([(i, "a " * 50 + f"w{i}") for i in range(600)], "doc_id long, text string").repartition(4)
+    got = katz.score_texts(docs, F.lit(True)).collect()
+    assert len(got) == 600 and {r.n_tokens for r in got} == {52} and sizes.value == 0
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     got = katz.score_texts(docs, F.lit(False)).collect()
