@@ -15,6 +15,8 @@ from tabprep.functions.expressions import clean_value
 
 _PREFIX = 4  # hex digits per refinement level: 65,536 buckets
 _COLLECT_LIMIT = 200_000
+#: Values of a column that one-hot encoding turns into columns.
+MAX_LEVELS = 10_000
 
 
 def split_sizes(n: int, test_share: float = 0.2, validate_share: float = 0.3) -> dict[str, int]:
@@ -90,6 +92,48 @@ def _le_cut(h: Column, k: Column, cut: tuple[str, object]) -> Column:
     return (h < F.lit(cut[0])) | ((h == F.lit(cut[0])) & (k <= F.lit(cut[1])))
 
 
+@dataclass
+class SplitModel:
+    """The last ``(hash, key)`` of the test part and of the validate part; None for an empty part."""
+
+    key: str
+    seed: str
+    test: tuple[str, object] | None
+    validate: tuple[str, object] | None
+
+    def label(self) -> Column:
+        h, k = split_hash(self.key, self.seed), F.col(self.key)
+        label = F.lit("train")
+        if self.validate:
+            label = F.when(_le_cut(h, k, self.validate), F.lit("validate")).otherwise(label)
+        return F.when(_le_cut(h, k, self.test), F.lit("test")).otherwise(label) if self.test else label
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """The key, the ``split`` label and then the other columns."""
+        return df.select(F.col(self.key), self.label().alias("split"), *[c for c in df.columns if c != self.key])
+
+
+def fit_split(
+    df: DataFrame,
+    key: str,
+    seed: str = "1234:",
+    test_share: float = 0.2,
+    validate_share: float = 0.3,
+) -> SplitModel:
+    """Where the keys of ``df`` are cut into parts; see ``train_validate_test_split``."""
+    hashed = df.select(key, split_hash(key, seed).alias("_h"))
+    # At most 65,536 prefix counts: bounded whatever the row count.
+    counts = {
+        r["_p"]: r["_c"]
+        for r in hashed.groupBy(F.substring("_h", 1, _PREFIX).alias("_p")).agg(F.count(F.lit(1)).alias("_c")).collect()
+    }
+    n = sum(counts.values())
+    sizes = split_sizes(n, test_share, validate_share)
+    last = {"test": sizes["test"] - 1, "validate": sizes["test"] + sizes["validate"] - 1}
+    cuts = _row_at_ranks(hashed, key, sorted({r for r in last.values() if r >= 0}), counts) if n else {}
+    return SplitModel(key, seed, *(cuts[last[part]] if sizes[part] else None for part in ("test", "validate")))
+
+
 def train_validate_test_split(
     df: DataFrame,
     key: str,
@@ -106,36 +150,47 @@ def train_validate_test_split(
     found by counting rows per hash prefix, so no global sort or window over
     all rows is needed; labelling is then a projection.
     """
-    hashed = df.select(key, split_hash(key, seed).alias("_h"))
-    # At most 65,536 prefix counts: bounded whatever the row count.
-    counts = {
-        r["_p"]: r["_c"]
-        for r in hashed.groupBy(F.substring("_h", 1, _PREFIX).alias("_p")).agg(F.count(F.lit(1)).alias("_c")).collect()
-    }
-    n = sum(counts.values())
-    sizes = split_sizes(n, test_share, validate_share)
-    cut_ranks = [r for r in (sizes["test"] - 1, sizes["test"] + sizes["validate"] - 1) if r >= 0]
-    cuts = _row_at_ranks(hashed, key, sorted(set(cut_ranks)), counts) if n else {}
-    h, k = split_hash(key, seed), F.col(key)
-    label = F.lit("train")
-    if sizes["validate"] > 0:
-        label = F.when(_le_cut(h, k, cuts[sizes["test"] + sizes["validate"] - 1]), F.lit("validate")).otherwise(label)
-    if sizes["test"] > 0:
-        label = F.when(_le_cut(h, k, cuts[sizes["test"] - 1]), F.lit("test")).otherwise(label)
-    cols = [c for c in df.columns]
-    return df.select(F.col(key), label.alias("split"), *[c for c in cols if c != key])
+    return fit_split(df, key, seed, test_share, validate_share).transform(df)
 
 
 def split_parts(df: DataFrame) -> dict[str, DataFrame]:
     return {part: df.where(F.col("split") == part).drop("split") for part in ("train", "validate", "test")}
 
 
+@dataclass
+class LabelledPart:
+    """One part of a split, with its features and its target.
+
+    ``rows`` has both side by side, so a model can learn from or be compared
+    with the target without joining the two frames again.
+    """
+
+    rows: DataFrame
+    key: str
+    target: str
+
+    @property
+    def X(self) -> DataFrame:
+        """The key and the features, without the target."""
+        return self.rows.drop(self.target)
+
+    @property
+    def y(self) -> DataFrame:
+        """The key and the target."""
+        return self.rows.select(self.key, self.target)
+
+
+def labelled_parts(df: DataFrame, key: str, target: str) -> dict[str, LabelledPart]:
+    """The parts of a split frame, by name, for a model of ``target``."""
+    return {name: LabelledPart(rows, key, target) for name, rows in split_parts(df).items()}
+
+
 def features_and_target(df: DataFrame, key: str, target: str) -> dict[str, DataFrame]:
     """Each part as features without the target and as ``(key, target)``."""
     out = {}
-    for part, frame in split_parts(df).items():
-        out[f"X_{part}"] = frame.drop(target)
-        out[f"y_{part}"] = frame.select(key, target)
+    for name, part in labelled_parts(df, key, target).items():
+        out[f"X_{name}"] = part.X
+        out[f"y_{name}"] = part.y
     return out
 
 
@@ -173,10 +228,13 @@ class OneHotModel:
 def fit_one_hot(df: DataFrame, column: str, drop_first: bool = True) -> OneHotModel:
     """Levels are the distinct present values in sorted order, the first dropped.
 
-    Each level becomes a column of the result, so the levels must fit into a schema.
+    Each level becomes a column of the result, so a column with more than
+    ``MAX_LEVELS`` values is refused before they reach the driver.
     """
     distinct = df.where(F.col(column).isNotNull()).select(column).distinct()
-    levels = sorted(r[0] for r in distinct.collect())
+    levels = sorted(r[0] for r in distinct.limit(MAX_LEVELS + 1).collect())
+    if len(levels) > MAX_LEVELS:
+        raise ValueError(f"{column} has more than {MAX_LEVELS} distinct values; that is too many for a column each")
     return OneHotModel(column, levels[1:] if drop_first else levels)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,45 @@ def keep_rows_of(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return df.join(other.select(key).distinct(), on=key, how="left")
 
 
+def link_coverage(tables: Mapping[str, DataFrame], links: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """For each link ``(from_table, column, to_table)``, how many rows find a partner.
+
+    A row matches if its value occurs in the column of the same name in
+    ``to_table``.  Per link: ``num_rows``, those with no value (``num_missing``),
+    with a partner (``num_matched``) and without one (``num_unmatched``), and the
+    distinct values without one.  Every stored row counts, repeats included, but
+    no row is repeated by a partner that occurs several times: rows are counted
+    per value first, on every task, and only distinct values meet.  A value that
+    most rows share is therefore one row of the join.
+    """
+    numbered = [*enumerate(links)]
+    sides = []
+    for name in dict.fromkeys(f for f, _, _ in links):
+        own = [F.struct(F.lit(i).alias("link"), F.col(c).alias("value")) for i, (f, c, _) in numbered if f == name]
+        sides.append(tables[name].select(F.explode(F.array(*own)).alias("v")).select("v.*"))
+    counts = reduce(DataFrame.union, sides).groupBy("link", "value").agg(F.count(F.lit(1)).alias("n"))
+    partners = []
+    for column, name in dict.fromkeys((c, t) for _, c, t in links):
+        served = F.array(*[F.lit(i) for i, (_, c, t) in numbered if (c, t) == (column, name)])
+        values = tables[name].select(F.col(column).alias("value")).dropna().distinct()
+        partners.append(values.select(F.explode(served).alias("link"), "value"))
+    known = reduce(DataFrame.union, partners).withColumn("found", F.lit(True))
+    missing, found = F.col("value").isNull(), F.col("found").isNotNull()
+    sums = counts.join(known, ["link", "value"], "left").groupBy("link").agg(
+        F.sum("n").alias("num_rows"),
+        F.sum(F.when(missing, F.col("n"))).alias("num_missing"),
+        F.sum(F.when(found, F.col("n"))).alias("num_matched"),
+        F.sum(F.when(~missing & ~found, F.col("n"))).alias("num_unmatched"),
+        F.count_if(~missing & ~found).alias("num_unmatched_values"),
+    )
+    spark = next(iter(tables.values())).sparkSession
+    named = spark.createDataFrame([(i, *link) for i, link in numbered], "link int, from_table string, column_name string, to_table string")
+    names = [c for c in sums.columns if c != "link"]
+    return named.join(sums, "link", "left").select(
+        "from_table", "column_name", "to_table", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in names]
+    )
+
+
 def remove_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop named columns; a name that is not a column is an error."""
     absent = [c for c in columns if c not in df.columns]

@@ -1,6 +1,6 @@
 """Hypothesis tests on a measure across cohorts.
 
-Both tests reduce the data to a few statistics per cohort with ordinary
+The tests reduce the data to a few statistics per cohort with ordinary
 aggregates (partial on each task, final after a tiny shuffle); only the
 final p-value is evaluated outside the JVM, on the one aggregated row.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabprep.functions.expressions import clean_value
 from tabprep.functions.special import f_pvalue, t_pvalue
 from tabprep.operators.quantiles import quantiles_by_group
 
@@ -72,6 +73,49 @@ def levene_test(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> D
     )
 
 
+def compare_means(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> DataFrame:
+    """Welch's test of equal means over all groups, whose variances may differ.
+
+    One row: num_groups, n_total, welch_f, df1, df2, welch_p, means_differ.  Only
+    groups with at least two values take part.  Fewer than two groups, or a group
+    without any variance, give NULL tests and a false verdict.  The statistics of
+    the groups, a few numbers each, meet in one row.
+    """
+    x = clean_value(df, value)
+    groups = (
+        df.where(F.col(group).isNotNull())
+        .groupBy(group)
+        .agg(F.count(x).alias("n"), F.avg(x).alias("m"), F.var_samp(x).alias("v"))
+        .where(F.col("n") >= 2)
+    )
+    one = groups.agg(
+        F.count(F.lit(1)).cast("int").alias("num_groups"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_total"),
+        F.coalesce(F.min("v") > 0, F.lit(False)).alias("_vary"),
+        F.sort_array(F.collect_list(F.struct("n", "m", F.try_divide("n", "v").alias("w")))).alias("_groups"),
+    )
+
+    def total(term) -> Column:
+        return F.aggregate("_groups", F.lit(0.0), lambda so_far, g: so_far + term(g))
+
+    g = F.col("num_groups").cast("double")
+    one = one.withColumn("_groups", F.when(F.col("_vary") & (g >= 2), F.col("_groups")))
+    one = one.withColumn("_s", total(lambda x: x["w"]))
+    one = one.withColumn("_m", total(lambda x: x["w"] * x["m"]) / F.col("_s"))
+    one = one.withColumn("_h", total(lambda x: (1 - x["w"] / F.col("_s")) ** 2 / (x["n"] - 1)))
+    one = one.withColumn("_between", total(lambda x: x["w"] * (x["m"] - F.col("_m")) ** 2))
+    usable = F.col("_between").isNotNull()
+    tested = one.select(
+        "num_groups",
+        "n_total",
+        F.when(usable, F.col("_between") / (g - 1) / (1 + 2 * (g - 2) * F.col("_h") / (g * g - 1))).alias("welch_f"),
+        F.when(usable, F.col("num_groups") - 1).cast("int").alias("df1"),
+        F.when(usable, (g * g - 1) / (3 * F.col("_h"))).alias("df2"),
+    )
+    tested = tested.withColumn("welch_p", f_pvalue(F.col("welch_f"), F.col("df1"), F.col("df2")))
+    return tested.withColumn("means_differ", F.coalesce(F.col("welch_p") < F.lit(alpha), F.lit(False)))
+
+
 def compare_cohorts(
     df: DataFrame,
     value: str,

@@ -68,7 +68,9 @@ def prepare(df: DataFrame) -> DataFrame:
     parts = split(prepped)
     normalised = parts.withColumn("_gender", F.lower(F.trim(F.col("gender"))))
     train = normalised.where(F.col("split") == "train")
-    encoded = features.OneHotModel("_gender", ["male"]).transform(normalised)
+    seen = features.fit_one_hot(train, "_gender", drop_first=False).levels
+    # Men have an indicator also if none is in train; the other levels' are not delivered.
+    encoded = features.OneHotModel("_gender", sorted({*seen, "male"})).transform(normalised)
     scaler = features.fit_min_max(train, MEASURES)
     return encoded.select(
         KEY,

@@ -11,6 +11,8 @@ from tabprep.functions.expressions import prefixed_label
 from tabprep.operators import cluster, features
 from tabprep.operators.relational import sample_rows
 from tabprep.plans.customers import with_segment_features
+from tabprep.sources.delimited import read_by_position
+from tabprep.sources.schemas import FLOWERS
 from tabprep.sources.tables import read_table
 
 KEY = "flower_id"
@@ -24,6 +26,11 @@ def load_flowers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "flowers")
 
 
+def load_export(spark: SparkSession, path: str) -> DataFrame:
+    """Flowers from another program's text export: six columns in our order, under any names."""
+    return read_by_position(spark, path, FLOWERS)
+
+
 def standardised(df: DataFrame, feats: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Rows with every feature present, standardised with the population
     deviation over those rows, as ``<feature>_scaled`` columns."""

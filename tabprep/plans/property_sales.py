@@ -11,8 +11,9 @@ the cohort comparisons and chart data.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.expressions import numeric_columns, right_closed_bin
@@ -23,9 +24,10 @@ from tabprep.operators.relational import (
     in_year,
     keep_rows_of,
     latest_per_key,
+    link_coverage,
     remove_columns,
 )
-from tabprep.session import materialize
+from tabprep.session import materialize, shared_dir_if_named
 from tabprep.sources.schemas import CODE_TABLES, PROPERTIES
 from tabprep.sources.tables import read_table
 
@@ -62,6 +64,8 @@ DESCRIPTION_COLUMNS = tuple(desc for _, desc in CODE_TABLES.values())
 PROPERTY_COLUMNS = tuple(PROPERTIES.fieldNames())
 EXTRACT_COLUMNS = (*PROPERTY_COLUMNS, "logerror", "transactiondate", *DESCRIPTION_COLUMNS)
 SPLIT_SEED = "1234:"
+KEY, TARGET = "parcelid", "logerror"
+SALES_TABLES = ("properties", "predictions", "unique_properties", *CODE_TABLES)
 
 
 @dataclass
@@ -226,6 +230,65 @@ def saved_extract(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- preparation
 
 
+class StepCounts:
+    """Counts the rows that pass each step while the steps run.
+
+    A step's count arrives with the first job that computes its rows to the
+    end, so no step costs a scan of its own.
+    """
+
+    def __init__(self):
+        self._steps: list[tuple[str, int, Observation]] = []
+
+    def watch(self, df: DataFrame, name: str) -> DataFrame:
+        seen = Observation()
+        self._steps.append((name, len(df.columns), seen))
+        return df.observe(seen, F.count(F.lit(1)).alias("rows"))
+
+    def rows(self) -> list[tuple[int, str, int, int]]:
+        """``(step, step_name, num_rows, num_columns)`` of each step, in order."""
+        return [(i, name, int(seen.get["rows"]), width) for i, (name, width, seen) in enumerate(self._steps)]
+
+
+def _unwatched(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+@dataclass
+class Preparation:
+    """What preparation learned from single-unit sales: outlier fences, the
+    columns that aren't sparse, and the values that fill gaps."""
+
+    fences: list[clean.Fences]
+    columns: list[str]
+    fills: clean.FillModel
+
+    def transform(self, single_units: DataFrame, watch=_unwatched) -> DataFrame:
+        """Applies the steps; ``watch(df, name)`` sees the rows after each."""
+        trimmed = single_units
+        for fences in self.fences:
+            trimmed = trimmed.where(fences.inside(trimmed))
+        dense = watch(watch(trimmed, "outliers_trimmed").select(*self.columns), "sparse_columns_dropped")
+        full = watch(clean.drop_sparse_rows(dense, 0.75), "sparse_rows_dropped")
+        named = watch(remove_columns(full, DROP_COLUMNS), "named_columns_dropped")
+        return watch(self.fills.transform(named), "imputed")
+
+
+def single_units(extract: DataFrame) -> DataFrame:
+    return filter_in(extract, "propertylandusetypeid", SINGLE_UNIT_CODES)
+
+
+def fit_preparation(base: DataFrame) -> Preparation:
+    """Learns the steps of ``prepare`` from single-unit sales, each from the rows present at that step."""
+    rows = base.count()
+    trimmed, fences = clean.remove_outliers(base, TRIM_COLUMNS, k=1.5, size_bound=rows)
+    dense = clean.drop_sparse_columns(trimmed, 0.5)
+    reduced = remove_columns(clean.drop_sparse_rows(dense, 0.75), DROP_COLUMNS)
+    medians = clean.fit_median(reduced, MEDIAN_COLUMNS, size_bound=rows)
+    modes = clean.fit_most_frequent(reduced, MODE_COLUMNS)
+    return Preparation(fences, dense.columns, clean.FillModel(medians.values | modes.values))
+
+
 def prepare(extract: DataFrame) -> DataFrame:
     """Clean the sales extract for modelling.
 
@@ -236,21 +299,79 @@ def prepare(extract: DataFrame) -> DataFrame:
     columns; 6. fill value columns with medians and code columns with modes.
     Every statistic is learned from the rows present at that step.
     """
-    base = filter_in(extract, "propertylandusetypeid", SINGLE_UNIT_CODES)
-    # Every step below rescans this input; save it once instead of re-joining.
-    base = materialize(base)
-    rows = base.count()
-    trimmed, _ = clean.remove_outliers(base, TRIM_COLUMNS, k=1.5, size_bound=rows)
-    reduced = clean.handle_missing_values(trimmed, 0.5, 0.75)
-    reduced = remove_columns(reduced, DROP_COLUMNS)
-    medians = clean.fit_median(reduced, MEDIAN_COLUMNS, size_bound=rows)
-    modes = clean.fit_most_frequent(reduced, MODE_COLUMNS)
-    return modes.transform(medians.transform(reduced))
+    # Every step rescans this input; save it once instead of re-joining.
+    base = materialize(single_units(extract))
+    return fit_preparation(base).transform(base)
 
 
 def split(prepared: DataFrame) -> DataFrame:
     """56/24/20 train / validate / test split keyed by parcelid."""
-    return features.train_validate_test_split(prepared, "parcelid", SPLIT_SEED)
+    return features.train_validate_test_split(prepared, KEY, SPLIT_SEED)
+
+
+@dataclass
+class PreparedSales:
+    """The prepared, split sales with what preparing them has shown."""
+
+    rows: DataFrame
+    #: ``step``, ``step_name``, ``num_rows`` and ``num_columns`` after each step.
+    steps: DataFrame
+    #: The values that filled gaps, by column.
+    fills: clean.FillModel
+
+    def parts(self) -> dict[str, features.LabelledPart]:
+        """Train, validate and test, each as features and logerror target."""
+        return features.labelled_parts(self.rows, KEY, TARGET)
+
+    @property
+    def train(self) -> DataFrame:
+        return self.parts()["train"].rows
+
+
+_STEPS = "step int, step_name string, num_rows bigint, num_columns int, fills map<string, double>"
+#: Part of a saved table's name; to be raised when preparation gives other rows.
+_PREPARATION_VERSION = 1
+
+
+def prepared_sales_table(spark: SparkSession, base_dir: str) -> PreparedSales:
+    """Acquires, prepares and splits the sales of a folder, once.
+
+    If the session names a shared folder, the result is saved there under a name
+    made from the source files' paths, sizes and times of change, and later jobs
+    on the same files read it.  Changed files give another name, so they are
+    never answered from an old copy.
+    """
+    from tabprep.sources.store import CommittedTable, files_id
+
+    folder = shared_dir_if_named(spark)
+    saved = None
+    if folder:
+        name = f"{folder}/prepared-sales-{_PREPARATION_VERSION}-{files_id(spark, base_dir, SALES_TABLES)}"
+        saved, known = CommittedTable(spark, f"{name}/rows"), CommittedTable(spark, f"{name}/steps")
+        if (steps := known.read()) is not None:
+            return _prepared(saved.read(), steps)
+    counts = StepCounts()
+    extract = counts.watch(acquire_last_sales(spark, base_dir), "acquired")
+    base = materialize(counts.watch(single_units(extract), "single_unit"))
+    fitted = fit_preparation(base)
+    parts = features.fit_split(fitted.transform(base), KEY, SPLIT_SEED)
+    # The rows of a part lie together, so that a scan of one part can skip the others.
+    rows = parts.transform(fitted.transform(base, counts.watch)).sortWithinPartitions("split")
+    if saved:
+        saved.commit(rows)
+        rows = saved.read()
+    else:
+        rows = rows.persist()
+        rows.count()
+    fills = {c: None if v is None else float(v) for c, v in fitted.fills.values.items()}
+    steps = spark.createDataFrame([(*step, fills) for step in counts.rows()], _STEPS)
+    if saved:
+        known.commit(steps)
+    return _prepared(rows, steps)
+
+
+def _prepared(rows: DataFrame, steps: DataFrame) -> PreparedSales:
+    return PreparedSales(rows, steps.drop("fills"), clean.FillModel(steps.select("fills").first()[0]))
 
 
 def train_rows(split_df: DataFrame) -> DataFrame:
@@ -370,16 +491,31 @@ def properties_with_descriptions(spark: SparkSession, base_dir: str) -> DataFram
     return properties_with_lookups(SalesSources.load(spark, base_dir))
 
 
+def join_coverage_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every link that the extract joins on, how many rows find a partner."""
+    links = [(t, KEY, "properties") for t in ("predictions", "unique_properties")]
+    links += [("properties", code, name) for name, (code, _) in CODE_TABLES.items()]
+    return link_coverage({name: read_table(spark, base_dir, name) for name in SALES_TABLES}, links)
+
+
 def duplicate_parcel_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return duplicate_keys(acquire_pair_max_sales(spark, base_dir), "parcelid")
 
 
 def prepared_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare(acquire_last_sales(spark, base_dir))
+    return prepared_sales_table(spark, base_dir).rows.drop("split")
 
 
 def split_prepared_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split(prepared_sales(spark, base_dir))
+    """Every part's features and target side by side, under the part's name."""
+    prepared = prepared_sales_table(spark, base_dir)
+    labelled = [part.rows.withColumn("split", F.lit(name)) for name, part in prepared.parts().items()]
+    return reduce(DataFrame.unionByName, labelled).select(*prepared.rows.columns)
+
+
+def shapes_by_preparation_step(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and columns that remain of the extract after each preparation step."""
+    return prepared_sales_table(spark, base_dir).steps
 
 
 def split_sizes_prepared(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -395,7 +531,7 @@ def mean_logerror_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, base_dir: str) -> DataFrame:
-    return train_rows(split_prepared_sales(spark, base_dir))
+    return prepared_sales_table(spark, base_dir).train
 
 
 def compare_fips_logerror(spark: SparkSession, base_dir: str) -> DataFrame:

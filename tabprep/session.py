@@ -45,18 +45,22 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     )
 
 
+def shared_dir_if_named(spark: SparkSession) -> str | None:
+    """The shared folder, or None if the session names none."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return base.rstrip("/") if base else None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must write intermediate tables or streaming progress put them
     here, never in a machine-local temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = shared_dir_if_named(spark)
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
-    return base.rstrip("/")
+    return base
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:
@@ -74,8 +78,7 @@ def materialize(df: DataFrame) -> DataFrame:
     shared folder the rows are cached in memory, spilling to disk.
     """
     spark = df.sparkSession
-    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not named:
+    if not shared_dir_if_named(spark):
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     location = fresh_location(spark, "materialized")
     df.write.parquet(location)

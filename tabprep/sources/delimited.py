@@ -75,6 +75,10 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
         .option("enforceSchema", "true")
         .csv(path)
     )
+    return _with_empty_texts(raw, schema)
+
+
+def _with_empty_texts(raw: DataFrame, schema: StructType) -> DataFrame:
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, StringType):
@@ -85,6 +89,21 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     return raw.select(*cols)
 
 
+def read_by_position(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read headered text whose columns stand in the order of ``schema``.
+
+    The header's own names don't matter.  Text with another number of columns is
+    refused at once if the first file's header shows it, or else by the task
+    that meets a longer or shorter row, so a value never lands under a wrong name.
+    """
+    width = len(spark.read.options(**_OPTIONS).csv(path).columns)
+    if width != len(schema):
+        raise ValueError(f"{path} has {width} columns, not {len(schema)}")
+    # With column pruning the parser would not look at the length of a row.
+    strict = {"mode": "FAILFAST", "columnPruning": "false", "emptyValue": _EMPTY_MARK}
+    return _with_empty_texts(spark.read.schema(schema).options(**_OPTIONS | strict).csv(path), schema)
+
+
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType | None = None, index_col: bool = False
 ) -> DataFrame:

@@ -16,10 +16,17 @@ so the same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabprep.sources.schemas import SCHEMAS
+from tabprep.sources.tables import table_path
 
 _COMMITS = "_commits"
 
@@ -108,6 +115,21 @@ class CommittedTable:
         return len(self._manifest()[1])
 
 
+def files_id(spark: SparkSession, base_dir: str, tables: Sequence[str]) -> str:
+    """A short name for the present files of some source tables.
+
+    It changes with any file's path, size or time of change.  Executors look at
+    the files; only a sum of hashes reaches the driver.
+    """
+    seen = [
+        spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        for name in tables
+    ]
+    files = reduce(DataFrame.union, seen).distinct()
+    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha256(f"{base_dir} {','.join(tables)} {total}".encode()).hexdigest()[:24]
+
+
 def cached(spark: SparkSession, location: str, build) -> DataFrame:
     """The saved rows at ``location`` if any; otherwise build, save and return them.
 

@@ -41,6 +41,8 @@ CASES = {
     "split_customers": customers.split_customers,
     "prepared_sales": property_sales.prepared_sales,
     "split_prepared_sales": property_sales.split_prepared_sales,
+    "preparation_steps": property_sales.shapes_by_preparation_step,
+    "join_coverage": property_sales.join_coverage_sales,
     "split_sizes": property_sales.split_sizes_prepared,
     "remaining_nulls": property_sales.remaining_nulls_prepared,
     "logerror_box_by_fips": property_sales.logerror_box_by_fips,

@@ -4,9 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabprep.operators.relational import in_year
+from tabprep.plans import properties
 from tabprep.plans import property_sales as ps
 from tabprep.sources.delimited import read_delimited, read_numbered_csv, write_numbered_csv
 from tabprep.sources.schemas import PREDICTIONS
@@ -172,3 +174,40 @@ def test_half_written_commit_is_passed_over(spark, tmp_path):
     open(f"{where}/_commits/{1:020d}", "w").close()
     assert cached(spark, where, lambda: spark.range(3)).count() == 3
     assert cached(spark, where, None).count() == 3
+
+
+def test_county_month_stream_goes_on_after_it_died(spark, monkeypatch):
+    base = scratch()
+    landing, table, ckpt = (os.path.join(base, n) for n in ("landing", "table", "ckpt"))
+    props = spark.createDataFrame([(10, 1), (11, 2), (12, None)], "parcelid long, fips int")
+    for i in range(0, len(SALES), 2):  # the copies of sale 2 arrive before and after the stop
+        _land(spark, landing, SALES[i : i + 2], f"part-{i}")
+    publish = CommittedTable.commit
+
+    def dies(self, df):
+        if self.num_folders():
+            raise RuntimeError("made up: the machine went down while it saved a later batch")
+        return publish(self, df)
+
+    monkeypatch.setattr(CommittedTable, "commit", dies)
+    start = lambda: st.start_logerror_by_county_month(st.sales_stream(spark, landing + "/*", 1), props, table, ckpt)
+    stopped = start()
+    with pytest.raises(Exception, match="went down"):
+        stopped.awaitTermination()
+    assert 0 < st.read_logerror_by_county_month(spark, table).agg(F.sum("num_sales")).first()[0] < 4
+    monkeypatch.setattr(CommittedTable, "commit", publish)
+    start().awaitTermination()
+    got = st.read_logerror_by_county_month(spark, table).collect()
+    assert {(r.month, r.fips): r.num_sales for r in got} == {(dt.date(2017, 3, 1), 1): 1, (dt.date(2017, 5, 1), 1): 1, (dt.date(2017, 5, 1), 2): 2}
+
+
+def test_missing_value_stream_resumes(spark, data_root):
+    base = scratch()
+    landing, table, ckpt = (os.path.join(base, n) for n in ("landing", "table", "ckpt"))
+    stored = spark.read.parquet(os.path.join(data_root, "odd", "properties.parquet"))
+    for part in range(3):
+        stored.where(F.pmod("parcelid", F.lit(3)) == part).write.parquet(os.path.join(landing, f"part-{part}"))
+        st.start_nulls_by_column(st.properties_stream(spark, landing + "/*", 1), table, ckpt).awaitTermination()
+        assert st.read_nulls_by_column(spark, table).count() == len(stored.columns)
+    got = st.read_nulls_by_column(spark, table).collect()
+    assert not same_rows(got, properties.nulls_by_column_properties(spark, os.path.join(data_root, "odd")).collect())
