@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tabprep.llm.storage import save
 
 #: Bytes of text whose runs are hashed at once; a longer text is hashed whole.
-SLICE = 1 << 21
+SLICE = 1 << 19
 #: Bits of the filter; with more frequent runs than bits it lets more pass, and results stay the same.
 FILTER_BITS = 26
 #: Modulus of the second fingerprint.
