@@ -7,12 +7,16 @@ final p-value is evaluated outside the JVM, on the one aggregated row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprep.functions.expressions import clean_value
 from tabprep.functions.special import f_pvalue, t_pvalue
 from tabprep.operators.quantiles import quantiles_by_group
+from tabprep.session import materialize
 
 
 def cohort_moments(df: DataFrame, value: str, group: str) -> DataFrame:
@@ -116,6 +120,40 @@ def compare_means(df: DataFrame, value: str, group: str, alpha: float = 0.05) ->
     return tested.withColumn("means_differ", F.coalesce(F.col("welch_p") < F.lit(alpha), F.lit(False)))
 
 
+def compare_distributions(df: DataFrame, columns: Sequence[str], cohort: str, alpha: float = 0.05, ranges: int = 64) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov test of each column between the rows where ``cohort`` is true and false.
+
+    One row per column: ``column_name``, the number of values on either side
+    (``n_true``, ``n_false``), ``ks``, the greatest difference between the shares of
+    both sides at or below any value, and whether it ``differs`` from chance at
+    ``alpha``.  A side without values gives a null ``ks`` and false.
+
+    Equal values are counted first.  The distinct ones of a column are cut into
+    ``ranges``; each range starts from the sums of those before it, so no task has
+    to sort a whole column.
+    """
+    measures = F.array(*[F.struct(F.lit(c).alias("column_name"), clean_value(df, c).alias("value")) for c in columns])
+    long = df.select(F.col(cohort).alias("side"), F.explode(measures).alias("m")).select("side", "m.*").dropna()
+    counts = materialize(long.groupBy("column_name", "value").agg(F.count_if("side").alias("a"), F.count_if(~F.col("side")).alias("b")))
+    shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    cuts = counts.groupBy("column_name").agg(F.percentile_approx("value", shares, 10 * ranges).alias("cuts"), F.sum("a").alias("n_true"), F.sum("b").alias("n_false"))
+    # One row per column.
+    placed = counts.join(F.broadcast(cuts), "column_name").withColumn("range", F.size(F.filter("cuts", lambda c: c < F.col("value")))).drop("cuts")
+    before = Window.partitionBy("column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("column_name", "range").agg(F.sum("a").alias("_a"), F.sum("b").alias("_b"))
+    sums = sums.select("column_name", "range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_a", "_b")])
+    upto = Window.partitionBy("column_name", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    share = lambda c, n: F.try_divide(F.col(f"_{c}") + F.sum(c).over(upto), F.col(n))
+    apart = placed.join(sums, ["column_name", "range"]).select("column_name", "n_true", "n_false", F.abs(share("a", "n_true") - share("b", "n_false")).alias("d"))
+    tested = apart.groupBy("column_name").agg(F.first("n_true").alias("n_true"), F.first("n_false").alias("n_false"), F.max("d").alias("ks"))
+    n, m = F.col("n_true"), F.col("n_false")
+    limit = F.sqrt(F.lit(-math.log(alpha / 2) / 2) * F.try_divide(n + m, n.cast("double") * m))
+    named = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return named.join(tested, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_true", "n_false")], "ks", F.coalesce(F.col("ks") > limit, F.lit(False)).alias("differs")
+    )
+
+
 def compare_cohorts(
     df: DataFrame,
     value: str,

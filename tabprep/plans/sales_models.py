@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.operators import cluster, features, regression, stats
 from tabprep.operators.clean import FillModel
-from tabprep.plans.property_sales import KEY, TARGET, PreparedSales, prepared_sales_table, single_units
+from tabprep.plans.property_sales import KEY, TARGET, PreparedSales, prepared_sales_table, sales_in_year, single_units
 from tabprep.session import materialize
 from tabprep.sources.tables import read_table
 
@@ -40,6 +40,8 @@ AREA = "calculatedfinishedsquarefeet"
 # Location and size, by which sales are clustered.
 CLUSTERED = ("latitude", "longitude", AREA)
 KMEANS_SEED = 123
+# Measures by which sold and unsold homes are compared.
+COMPARED = (*CORRELATED[:2], AREA, *CORRELATED[2:])
 
 
 @dataclass
@@ -100,6 +102,38 @@ def segment_sales(train: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def sold_against_unsold(homes: DataFrame, sales: DataFrame) -> DataFrame:
+    """Whether the homes that ``sales`` name are like the others, measure by measure."""
+    sold = sales.select(KEY).distinct().withColumn("sold", F.lit(True))
+    marked = homes.select(KEY, *COMPARED).join(sold, KEY, "left").withColumn("sold", F.col("sold").isNotNull())
+    return stats.compare_distributions(marked, COMPARED, "sold").withColumnsRenamed({"n_true": "n_sold", "n_false": "n_unsold"})
+
+
+def known_city_logerror(sales: DataFrame, properties: DataFrame) -> DataFrame:
+    """For each sale, what was known of its city's logerror when its day began.
+
+    ``num_known`` and ``mean_known_logerror`` cover the other sales of the city that
+    had been loaded before that day, so the feature never looks ahead.  Sales are
+    first summed by city and day of loading.  Running totals are then a window over
+    a city's days, not its sales, and a large city is no large group.
+    """
+    sales = sales.dropDuplicates(["id"]).join(properties.select(KEY, "regionidcity"), KEY, "left")
+    placed = sales.select("id", KEY, "transactiondate", "regionidcity", TARGET, F.to_date("loaded_at").alias("loaded"))
+    city = placed.where("regionidcity is not null")
+    loads = city.where(f"{TARGET} is not null").groupBy("regionidcity", F.col("loaded").alias("day")).agg(F.count("*").alias("n"), F.sum(TARGET).alias("total"))
+    asked = city.select("regionidcity", F.col("transactiondate").alias("day"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("total")).distinct()
+    days = loads.union(asked).groupBy("regionidcity", "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    before = Window.partitionBy("regionidcity").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.select("regionidcity", F.col("day").alias("transactiondate"), *[F.sum(c).over(before).alias(c) for c in ("n", "total")])
+    # A sale that was loaded before its own day is among the known ones.
+    own = (F.col("loaded") < F.col("transactiondate")) & F.col(TARGET).isNotNull()
+    num = F.coalesce(F.col("n") - own.cast("int"), F.lit(0)).cast("bigint")
+    total = F.col("total") - F.when(own, F.col(TARGET)).otherwise(0.0)
+    return placed.join(known, ["regionidcity", "transactiondate"], "left").select(
+        "id", KEY, "transactiondate", "regionidcity", num.alias("num_known"), F.when(num > 0, total / num).alias("mean_known_logerror")
+    )
+
+
 # ------------------------------------------------------ jobs over a folder
 
 
@@ -123,3 +157,13 @@ def compare_means_three_counties(spark: SparkSession, base_dir: str) -> DataFram
 
 def segment_sales_logerror(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_sales(prepared_sales_table(spark, base_dir).train)
+
+
+def compare_sold_unsold_homes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Single-unit homes sold in 2017 against all others."""
+    homes = single_units(read_table(spark, base_dir, "properties"))
+    return sold_against_unsold(homes, sales_in_year(read_table(spark, base_dir, "predictions"), 2017))
+
+
+def city_logerror_before_sale(spark: SparkSession, base_dir: str) -> DataFrame:
+    return known_city_logerror(read_table(spark, base_dir, "predictions"), read_table(spark, base_dir, "properties"))

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tabprep.plans import customers, flowers, properties, property_sales
+from tabprep.plans import customers, flowers, properties, property_sales, sales_models
 from tabprep.plans.sql import read_sql
 
 from oracle import assert_same_rows
@@ -43,6 +43,8 @@ CASES = {
     "split_prepared_sales": property_sales.split_prepared_sales,
     "preparation_steps": property_sales.shapes_by_preparation_step,
     "join_coverage": property_sales.join_coverage_sales,
+    "sold_unsold_homes": sales_models.compare_sold_unsold_homes,
+    "city_logerror_before_sale": sales_models.city_logerror_before_sale,
     "split_sizes": property_sales.split_sizes_prepared,
     "remaining_nulls": property_sales.remaining_nulls_prepared,
     "logerror_box_by_fips": property_sales.logerror_box_by_fips,

@@ -1,5 +1,6 @@
 """Models, correlations and tests on prepared sales against NumPy."""
 
+import datetime as dt
 import math
 import os
 import shutil
@@ -14,7 +15,7 @@ from tabprep.operators.relational import link_coverage
 from tabprep.plans import property_sales as ps
 from tabprep.plans import sales_models as models
 from tabprep.sources.delimited import read_by_position
-from tabprep.sources.schemas import FLOWERS
+from tabprep.sources.schemas import FLOWERS, PREDICTIONS
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -100,6 +101,23 @@ def test_correlations_match_numpy(spark, base_dir):
         assert all((a is None) == (b is None) and (a is None or np.isclose(a, b, rtol=1e-7, atol=1e-10)) for a, b in zip(got[c][1:], want[1:])), c
 
 
+def test_known_sales_never_include_later_ones(spark):
+    day, hour = (lambda text: dt.date.fromisoformat(text)), (lambda text: dt.datetime.fromisoformat(text))
+    sales = [
+        (1, 10, 0.1, day("2017-01-01"), hour("2017-01-05T00:00:00")),
+        (2, 11, 0.3, day("2017-01-05"), hour("2017-01-06T12:00:00")),  # sale 1 was loaded on that very day
+        (3, 10, None, day("2017-01-06"), hour("2017-01-06T13:00:00")),
+        (4, 11, 0.5, day("2017-01-07"), hour("2017-01-02T00:00:00")),  # known before its own day, but not to itself
+        (4, 11, 0.5, day("2017-01-07"), hour("2017-01-02T00:00:00")),
+        (5, 12, 0.7, day("2017-01-07"), hour("2017-01-08T00:00:00")),
+        (6, 99, 0.9, day("2017-01-07"), hour("2017-01-01T00:00:00")),
+    ]
+    df = spark.createDataFrame(sales, PREDICTIONS)
+    homes = spark.createDataFrame([(10, 1.0), (11, 1.0), (12, None)], "parcelid long, regionidcity double")
+    got = {r.id: (r.num_known, r.mean_known_logerror and round(r.mean_known_logerror, 9)) for r in models.known_city_logerror(df, homes).collect()}
+    assert got == {1: (0, None), 2: (1, 0.5), 3: (2, 0.3), 4: (2, 0.2), 5: (0, None), 6: (0, None)}
+
+
 def test_correlations_of_few_or_constant_values(spark):
     rows = [(1.0, 3.0, None, float(i), float(i % 3)) for i in range(3)] + [(1.0, None, None, 9.0, 0.5), (1.0, None, None, 9.5, 0.1)]
     df = spark.createDataFrame(rows, "same double, few double, none double, y double, z double")
@@ -148,6 +166,21 @@ def test_means_that_cannot_be_compared(spark):
     assert tuple(stats.compare_means(df([]), "x", "g").first()) == (0, 0, *nothing)
 
 
+@pytest.mark.parametrize("ranges", [2, 64])
+def test_distributions_are_compared_at_every_value(spark, ranges):
+    rng = np.random.default_rng(ranges)
+    rows = [(bool(rng.random() < 0.3), round(rng.normal(), 1), float(rng.random()), None) for _ in range(500)]
+    rows = [(s, x + 0.4 * s, y, z) for s, x, y, z in rows] + [(True, float("nan"), None, None), (None, 9.0, 9.0, 9.0)]
+    df = spark.createDataFrame(rows, "side boolean, x double, y double, z double")
+    got = {r.column_name: tuple(r)[1:] for r in stats.compare_distributions(df, ["x", "y", "z"], "side", ranges=ranges).collect()}
+    for i, c in ((1, "x"), (2, "y")):
+        a, b = ([r[i] for r in rows if r[0] is side and r[i] is not None and r[i] == r[i]] for side in (True, False))
+        ks = max(abs(np.mean(np.array(a) <= v) - np.mean(np.array(b) <= v)) for v in a + b)
+        assert got[c][:2] == (len(a), len(b)) and np.isclose(got[c][2], ks)
+        assert got[c][3] == (ks > math.sqrt(-math.log(0.025) / 2 * (len(a) + len(b)) / (len(a) * len(b))))
+    assert got["x"][3] and got["z"] == (0, 0, None, False)
+
+
 def test_segments_carry_their_own_test(spark, base_dir):
     train = ps.prepared_sales_table(spark, base_dir).train.toPandas().set_index("parcelid")
     got = models.segment_sales_logerror(spark, base_dir).toPandas().set_index("parcelid")
