@@ -10,9 +10,10 @@ which also stands before its first word.
 Words travel as 64-bit hashes.  A text's tokens meet the training counts of
 their pairs in one shuffle by the word: all pairs of a word, from all texts,
 are in one group, so its count is known there.  Words that make up more than
-one in ``COMMON`` tokens, of which there are fewer than ``COMMON``, are counted
-before, so their pairs can be spread over all groups.  Pairs that are as common
-are counted before as well, and each one's occurrences are spread.  A text
+one in ``COMMON`` tokens, or more than a quarter of a group, are counted before,
+so their pairs can be spread over all groups and no group grows with the corpus.
+Pairs that are as common are counted before as well, and each one's occurrences
+are spread.  A text
 sends a pair once, with the number of further occurrences if there are any.
 """
 
@@ -233,10 +234,11 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
     words = save(source.select("text", "learn").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total = words.select(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words"), *_how_many("n")).first()
     tokens = total["tokens"]
-    common = {r.word: r.n for r in words.where(F.col("n") > tokens / COMMON).collect()}  # fewer than COMMON
+    most = min(tokens / COMMON, GROUP / 4)
+    common = {r.word: r.n for r in words.where(F.col("n") > most).collect()}  # fewer than COMMON, or than four for each group
     common_words = np.array([*common], np.int64)
     counted = source.select("text", "learn").mapInArrow(lambda batches: _count_pairs(batches, common_words), "word long, before long, n long")
-    often = counted.groupBy("word", "before").agg(F.sum("n").alias("n")).where(F.col("n") > tokens / COMMON).collect()  # fewer than COMMON
+    often = counted.groupBy("word", "before").agg(F.sum("n").alias("n")).where(F.col("n") > most).collect()  # as few
     keys = _pair_keys(np.array([r.word for r in often], np.int64), np.array([r.before for r in often], np.int64))
     common_pairs = {k: r.n for k, r in zip(keys.tolist(), often)}
     factors = discounts(total[2:])

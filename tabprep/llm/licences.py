@@ -71,6 +71,9 @@ class Cover:
     start: int
     end: int
     share: float
+    #: Words of the notice that the span holds, and words that only one of the two has.
+    held: int
+    missed: int
 
 
 class LicenceScanner:
@@ -195,7 +198,25 @@ class LicenceScanner:
                 covered += first.covered - first.before.covered
                 first = first.before
                 used.add(first.run)
-            yield Cover(t, first.end - first.length, last.end, min(1.0, (covered + first.length) / self.templates[t][1]))
+            start, size = first.end - first.length, self.templates[t][1]
+            held = min(size, covered + first.length)
+            yield Cover(t, start, last.end, held / size, held, max(0, last.end - start - held) + size - held)
+
+
+def told_apart(covers: list[Cover]) -> list[Cover]:
+    """``covers`` without notices that another one explains better at the same place.
+
+    Notices of related licences differ in a word or two, so a text that quotes one
+    covers most of the others.  Of those that are covered well enough for a label
+    and share half of the shorter one's words, only the one stays that has the most
+    words in common with its span, less those that only one of the two has.
+    """
+    kept: list[Cover] = []
+    for c in sorted(covers, key=lambda c: (c.missed - c.held, c.start, c.template)):
+        same = (k for k in kept if 2 * (min(c.end, k.end) - max(c.start, k.start)) > min(c.end - c.start, k.end - k.start))
+        if c.share < COVERED or not any(k.share >= COVERED for k in same):
+            kept.append(c)
+    return sorted(kept, key=lambda c: (c.start, c.template))
 
 
 PHRASE = pa.struct([("start", pa.int32()), ("label", pa.string())])
@@ -207,7 +228,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``phrases`` lists every place (first word) of a naming phrase; ``notices``
     lists, for each notice that the text covers in part, its label, the span of
-    words and the covered share.  Null texts count as empty and give empty
+    words and the covered share; of notices that differ in few words, only the one
+    that fits a place best.  Null texts count as empty and give empty
     lists.  Other columns are not read.
     """
     templates, phrases = templates or TEMPLATES, phrases or PHRASES
@@ -219,6 +241,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             for text in batch.column(1):
                 tokens = words(text.as_py() or b"")
                 named, covers = scanner.scan(tokens)
+                covers = told_apart(covers)
                 rows.append((len(tokens), [{"start": s, "label": n} for s, n in named], [{"label": scanner.templates[c.template][0], "start": c.start, "end": c.end, "share": c.share} for c in covers]))
             n, named, notices = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(named, pa.list_(PHRASE)), pa.array(notices, pa.list_(NOTICE))], ["id", "n_words", "phrases", "notices"])

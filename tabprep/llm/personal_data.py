@@ -43,6 +43,14 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+#: Length of account numbers (IBAN) by country, as the registry publishes them.
+_LENGTHS = """
+AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29
+ES24 FI18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32
+LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29
+RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20
+"""
+IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in _LENGTHS.split()}
 _NATIONAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 #: Words that make a kind likelier when they stand near a span.
@@ -96,6 +104,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             last = m.end()
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, which end where their country's length says, whatever words follow."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        places = [i for i, c in enumerate(m[0], m.start()) if c != " "]
+        size = IBAN_LENGTHS.get(m[0][:2], len(places))
+        at = m.start() + 4
+        if 15 <= size <= len(places):
+            end = places[size - 1] + 1
+            if not text[end : end + 1].isalnum() and mod97(text[m.start() : end].replace(" ", "")):
+                yield m.start(), end
+                at = end
+
+
 def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     if "@" in text:
         for start, end in _emails(text):
@@ -109,10 +131,8 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 9 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and mod97(account):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in _NATIONAL.finditer(text):
         area, group, serial = m[0].split("-")
         if area not in ("000", "666") and area < "900" and group != "00" and serial != "0000":

@@ -29,6 +29,8 @@ from tabprep.llm.storage import save
 SEED = 42
 #: Shingles hashed at once, fingerprints whose variants are made at once, variants in a group.
 SHINGLES, FINGERPRINTS, GROUP = 1 << 16, 4096, 1 << 18
+#: Fingerprints whose variants one task emits, about 5 kB each.
+EMITTED = 1 << 14
 
 
 def text_fingerprint(text: bytes, words: int) -> int:
@@ -100,7 +102,10 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         raise ValueError("max_bits must be from 0 to 5")
     distinct = save(fingerprints.select("fingerprint").where("fingerprint is not null").distinct(), "fingerprints")
     masks, common = variant_masks(max_bits)
-    groups = max(1, distinct.count() * (common + len(masks)) // 2 // GROUP)
+    number = distinct.count()
+    groups = max(1, number * (common + len(masks)) // 2 // GROUP)
+    # A fingerprint is small, but its variants are not: deal them out by their number, not by the size of files.
+    dealt = distinct.repartition(max(1, -(-number // EMITTED)), "fingerprint")
 
     def spread(batches):
         for batch in batches:
@@ -114,7 +119,7 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         links = _meet(joined("variants", np.uint64), joined("used", np.uint16), max_bits).view(np.int64)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    return distinct.mapInArrow(spread, "part int, variants binary, used binary").groupBy("part").applyInArrow(meet, "a long, b long").distinct()
+    return dealt.mapInArrow(spread, "part int, variants binary, used binary").groupBy("part").applyInArrow(meet, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -57,6 +57,22 @@ def test_run_that_stands_twice_in_a_notice_continues_the_chain():
         assert found == [(i * len(text), (i + 1) * len(text), 1.0) for i in range(copies)]
 
 
+def labels(scanner, text):
+    _, covers = scanner.scan(lic.words(text.encode()))
+    return {scanner.templates[c.template][0] for c in lic.told_apart(covers) if c.share >= lic.COVERED}
+
+
+def test_notices_of_related_licences_keep_their_own_label():
+    scanner = lic.LicenceScanner(TEMPLATES, PHRASES)
+    for label, notice in TEMPLATES:
+        assert labels(scanner, notice) == {label}, notice
+        assert labels(scanner, f"some words before {notice} and after") == {label}, notice
+    gpl = next(t for label, t in TEMPLATES if label == "gpl")
+    assert labels(scanner, gpl.replace("This program", "This library")) == {"gpl"}
+    both = "Licensed under the MIT License. " + "other words " * 9 + gpl
+    assert labels(scanner, both) == {"mit", "gpl"}
+
+
 def test_odd_rows(spark):
     rows = [(1, "Under the MIT license; mit-license!", "x"), (None, None, "x"), (3, "", None), (3, "", None), (4, "A CC BY text " * 5000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, notices string")

@@ -49,6 +49,19 @@ def test_checksums_and_context():
     assert pd_.luhn("4111111111111111") and not pd_.luhn("4111111111111112")
 
 
+def test_account_numbers_end_at_their_countrys_length():
+    # Published sample account numbers.
+    spanish, polish, norwegian = "ES91 2100 0418 4502 0005 1332", "PL61109010140000071219812874", "NO93 8601 1117 947"
+    for text, want in (
+        (f"to {spanish} EUR 20", [spanish]),
+        (f"{polish} BIC AAAA", [polish]),
+        (f"{norwegian} {polish}", [norwegian, polish]),
+        (f"{polish}X", []),
+        (spanish[:-1], []),
+    ):
+        assert [text[s.start : s.end] for s in pd_.find_spans(text) if s.kind == "iban"] == want
+
+
 @pytest.fixture()
 def docs(spark):
     rows = [(1, "call +1 (377) 555-0100 now", "a"), (2, None, "b"), (2, None, "b"), (None, "", None), (3, "é x@y.example", "c")]
