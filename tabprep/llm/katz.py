@@ -41,7 +41,7 @@ DISCOUNTED = 5
 SPARE = 0.1
 COMMON = 1000
 #: Tokens and texts that a task sorts at once, and tokens in a group.
-TOKENS, TEXTS, GROUP = 1 << 21, 1 << 15, 3 << 20
+TOKENS, TEXTS, GROUP = 1 << 21, 1 << 15, 1 << 21
 #: Rows that a group returns at once.
 ROWS = 100_000
 PACKED = ("words", "pairs", "befores", "places", "texts", "repeated", "further")
