@@ -41,7 +41,7 @@ DISCOUNTED = 5
 SPARE = 0.1
 COMMON = 1000
 #: Tokens and texts that a task sorts at once, and tokens in a group.
-TOKENS, TEXTS, GROUP = 1 << 21, 1 << 15, 1 << 21
+TOKENS, TEXTS, GROUP = 1 << 21, 1 << 15, 3 << 20
 #: Rows that a group returns at once.
 ROWS = 100_000
 PACKED = ("words", "pairs", "befores", "places", "texts", "repeated", "further")
@@ -85,6 +85,14 @@ def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, reduce(np.logical_or, (c[1:] != c[:-1] for c in sorted_columns))])
 
 
+def _among(values: np.ndarray, few: np.ndarray) -> np.ndarray:
+    """Whether each value is one of a few; takes less memory than sorting both together."""
+    if not len(few):
+        return np.zeros(len(values), bool)
+    few = np.sort(few)
+    return few[np.minimum(np.searchsorted(few, values), len(few) - 1)] == values
+
+
 def _pair_keys(words: np.ndarray, before: np.ndarray) -> np.ndarray:
     return words ^ (before * 31)
 
@@ -114,7 +122,7 @@ def _count_words(batches):
 def _count_pairs(batches, common: np.ndarray):
     """Counts of training pairs whose words are both common."""
     for words in _learnt_words(batches):
-        before, known = np.roll(words, 1), np.isin(words, common)
+        before, known = np.roll(words, 1), _among(words, common)
         both = known & np.roll(known, 1)
         words, before = words[both], before[both]
         _, first, n = np.unique(_pair_keys(words, before), return_index=True, return_counts=True)
@@ -122,32 +130,40 @@ def _count_pairs(batches, common: np.ndarray):
 
 
 def _pack(texts: list[tuple[np.ndarray, bool, pa.Scalar]], first: int, groups: int, common: np.ndarray, common_pairs: np.ndarray) -> pa.RecordBatch:
-    """Tokens of some texts, sorted and packed: one row for each group of words, the first also with the texts' ids."""
+    """Tokens of some texts, sorted and packed: one row for each group of words, the first also with the texts' ids.
+
+    Empties ``texts``, so that its tokens don't take memory twice.
+    """
     ids = pa.array([i.as_py() for *_, i in texts], texts[0][2].type)
     words = np.concatenate([t for t, *_ in texts])
-    before = np.roll(words, 1)  # every text ends with the boundary, so the first word has it before it
     number = np.repeat((np.arange(len(texts)) * 2 + [learn for _, learn, _ in texts]).astype("<u2"), [len(t) for t, *_ in texts])
-    mixed = np.where(np.isin(words, common), _pair_keys(words, before), words)
+    texts.clear()
+    before = np.roll(words, 1)  # every text ends with the boundary, so the first word has it before it
+    mixed = np.where(_among(words, common), _pair_keys(words, before), words)
     elsewhere = xxhash.xxh64_intdigest(first.to_bytes(8, "little")) >> 1  # common pairs go to another group from each row of texts
-    mixed = np.where(np.isin(mixed, common_pairs), mixed + elsewhere, mixed).view(np.uint64)
-    group = ((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(groups)
-    order = np.lexsort((before, words, group))
+    mixed = np.where(_among(mixed, common_pairs), mixed + elsewhere, mixed).view(np.uint64)
+    group = (((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(groups)).astype(np.int32)
+    del mixed
+    order = np.argsort(group, kind="stable").astype(np.int32)
     group, words, before, number = group[order], words[order], before[order], number[order]
-    once = _starts(group, words, before, number)  # the sort keeps a pair's texts in order
-    further = np.diff(once, append=len(group)).astype("<u4") - np.uint32(1)
-    group, words, before, number = (c[once] for c in (group, words, before, number))
+    del order
     rows = []
     ends = np.append(_starts(group), len(group))
     for a, b in zip(ends[:-1], ends[1:]):
-        pairs = _starts(words[a:b], before[a:b])
-        of_word = _starts(words[a:b][pairs])
-        repeated = np.flatnonzero(further[a:b])
+        order = np.lexsort((before[a:b], words[a:b]))  # keeps a pair's texts in order
+        w, f, t = words[a:b][order], before[a:b][order], number[a:b][order]
+        once = _starts(w, f, t)
+        further = np.diff(once, append=b - a).astype("<u4") - np.uint32(1)
+        w, f, t = w[once], f[once], t[once]
+        pairs = _starts(w, f)
+        of_word = _starts(w[pairs])
+        repeated = np.flatnonzero(further)
         rows.append((
             int(group[a]), first,
-            words[a:b][pairs][of_word].tobytes(), np.diff(of_word, append=len(pairs)).astype("<u4").tobytes(),
-            before[a:b][pairs].tobytes(), np.diff(pairs, append=b - a).astype("<u4").tobytes(), number[a:b].tobytes(),
-            repeated.astype("<u4").tobytes(), further[a:b][repeated].tobytes(),
-        ))
+            w[pairs][of_word].tobytes(), np.diff(of_word, append=len(pairs)).astype("<u4").tobytes(),
+            f[pairs].tobytes(), np.diff(pairs, append=len(w)).astype("<u4").tobytes(), t.tobytes(),
+            repeated.astype("<u4").tobytes(), further[repeated].tobytes(),
+        ))
     kinds = (pa.int32(), pa.int64(), *repeat(pa.binary(), len(PACKED)))
     told = pa.array([ids.to_pylist()] + [None] * (len(rows) - 1), pa.list_(ids.type))
     return pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(zip(*rows), kinds)), told], ["part", "first", *PACKED, "ids"])
@@ -257,8 +273,8 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
                 held.append((word_hashes(text.as_py() or b""), learn, name))
                 size += len(held[-1][0])
                 if size > TOKENS or len(held) == TEXTS:
-                    yield _pack(held, first, groups, common_words, keys)
-                    first, held, size = first + len(held), [], 0
+                    at, first, size = first, first + len(held), 0
+                    yield _pack(held, at, groups, common_words, keys)
         if held:
             yield _pack(held, first, groups, common_words, keys)
 
