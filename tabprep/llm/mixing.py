@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabprep.llm.storage import save
+from tabprep.llm.storage import save, unused_name
 
 #: Weights of the sources in name order, repeating; null comes last.
 WEIGHTS = (5, 2, 1)
@@ -109,16 +109,18 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
 def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source", copies_col: str = "copies", most: int = MOST) -> DataFrame:
     """``docs`` with how often the mix takes each row.  Rows with the same id and source are taken alike."""
-    rule = plan.select(F.col("source").alias("_source"), "whole", "threshold")
-    copies = F.least(F.lit(most), F.col("_rule.whole") + (_place(id_col) < F.col("_rule.threshold")).cast("int")).cast("int")
-    joined = docs.drop(copies_col).join(rule.select("_source", F.struct("whole", "threshold").alias("_rule")), F.col(source_col).eqNullSafe(F.col("_source")))
-    return joined.withColumn(copies_col, copies).drop("_source", "_rule")
+    rule = unused_name(docs, "rule")
+    copies = F.least(F.lit(most), F.col(f"{rule}.whole") + (_place(id_col) < F.col(f"{rule}.threshold")).cast("int")).cast("int")
+    rules = plan.select(F.struct("source", "whole", "threshold").alias(rule))
+    joined = docs.drop(copies_col).join(rules, F.col(source_col).eqNullSafe(F.col(f"{rule}.source")))
+    return joined.withColumn(copies_col, copies).drop(rule)
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights=WEIGHTS, most: int = MOST) -> DataFrame:
     """``docs`` as the mix takes them: rows left out, kept or repeated."""
-    taken = with_copies(docs, plan_mix(docs, id_col, text_col, source_col, weights, most), id_col, source_col, "_copies", most)
-    return taken.where("_copies > 0").withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = unused_name(docs, "copies")
+    taken = with_copies(docs, plan_mix(docs, id_col, text_col, source_col, weights, most), id_col, source_col, copies, most)
+    return taken.where(F.col(copies) > 0).withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
 def mix_report(spark, folder: str) -> DataFrame:

@@ -33,3 +33,11 @@ def save(df: DataFrame, name: str) -> DataFrame:
     where = f"{work_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(where)
     return df.sparkSession.read.schema(df.schema).parquet(where)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, longer if ``df`` has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -28,3 +28,17 @@ def test_stages_take_effect(spark, tmp_path):
     assert masked[3000].text.endswith("write to <EMAIL>") and masked[3000].n_chars == len(masked[3000].text)
     assert {*ids("source mix")} == {*ids("tokens")} <= {*ids("near duplicates")} and len(ids("tokens")) == len(ids("source mix"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(ids("tokens"))
+
+
+def test_columns_of_any_name_pass_through(spark, tmp_path):
+    extra = ["row key", "row_key", "Rule", "copies", "_copies", "toxicity score"]
+    text = lambda i: " ".join(w + str(i) for w in WORDS)
+    rows = [(i, text(i), "a", *[f"{c} {i}" for c in extra]) for i in range(30)] + [(None, None, None, *[None] * len(extra))]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", "source string", *[f"`{c}` string" for c in extra]]))
+    spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        for given in (docs, docs.limit(0)):
+            done = stage(spark, given, str(tmp_path))
+            assert done.columns == docs.columns
+            assert {tuple(r) for r in done.collect()} <= {*rows} and (given is docs or done.count() == 0), name
+    assert corpus_pipeline.tokens(spark, docs.limit(0), str(tmp_path)).count() == 0
