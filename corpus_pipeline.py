@@ -9,7 +9,10 @@ the last return the columns of ``documents``:
 4. ``source mix`` repeats or drops documents so that sources have their target weights.
 5. ``tokens`` returns each document's token ids.
 
-A column ``n_chars`` is kept in step with masked texts.
+A column ``n_chars`` is kept in step with masked texts.  Null texts count as empty
+and are documents like others: they stay null up to the last stage, where they have
+no tokens.  An empty table gives an empty result.  Columns of any other name pass
+through all stages but the last unchanged.
 """
 
 from __future__ import annotations
@@ -21,14 +24,15 @@ from tabprep.llm.bpe import encode_texts, tokenizer_path
 from tabprep.llm.mixing import mix
 from tabprep.llm.personal_data import mask_texts
 from tabprep.llm.simhash import near_duplicates
-from tabprep.llm.storage import save
+from tabprep.llm.storage import save, unused_name
 from tabprep.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
-    scored = score_toxicity(docs, fit_toxicity(docs, labels), score_col="toxicity score")
-    return scored.where(F.col("toxicity score") < 0.5).drop("toxicity score")
+    score = unused_name(docs, "toxicity score")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels), score_col=score)
+    return scored.where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))  # ids may repeat
     key = lambda r: F.concat_ws(":", r["doc_id"], r["text_hash"])
     found = near_duplicates(docs.select(row.alias("row"), "text"), id_col="row")
-    first = found.where(F.col("row").eqNullSafe(F.col("component_id"))).select(key(F.col("row")).alias("row_key"))
-    return docs.withColumn("row_key", key(row)).join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    name = unused_name(docs, "row key")
+    first = found.where(F.col("row").eqNullSafe(F.col("component_id"))).select(key(F.col("row")).alias(name))
+    return docs.withColumn(name, key(row)).join(first, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
