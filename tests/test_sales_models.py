@@ -93,7 +93,7 @@ def plain_correlation(x, y, z):
 def test_correlations_match_numpy(spark, base_dir):
     train = ps.prepared_sales_table(spark, base_dir).train.toPandas()
     got = {r.column_name: tuple(r)[1:] for r in models.correlate_features_logerror(spark, base_dir).collect()}
-    assert [*got].__len__() == len(models.CORRELATED)
+    assert len(got) == len(models.CORRELATED)
     for c in models.CORRELATED:
         used = train[train[c].notna()]
         want = plain_correlation(used[c].to_numpy(), used.logerror.to_numpy(), used[models.AREA].to_numpy())
