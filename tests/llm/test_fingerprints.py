@@ -19,7 +19,7 @@ def test_roots_likeness_and_places(spark):
     got = df.select(
         (fp.fingerprint(a) == fp.fingerprint(b)).alias("same"),
         fp.likeness(fp.fingerprint(a), fp.fingerprint(b)).alias("near"),
-        fp.edits(fp.tree(a), fp.tree(b)).alias("edits"),
+        fp.edits(fp.fingerprint(a), fp.fingerprint(b)).alias("edits"),
     ).collect()
     assert [r.same for r in got] == [(x or "") == (y or "") for x, y in rows]
     assert got[0].near == 1.0 and 0.9 < got[1].near < 1 and got[3].near == 0 and got[4].near == 1.0 and got[5].near == 0
@@ -53,7 +53,7 @@ def test_compared_versions_name_the_places_of_edits(spark):
 
 
 def test_odd_rows(spark):
-    docs = spark.createDataFrame([(None, None, 1), (1, "", 2), (1, "", 2), (2, "word. " * 100000, 3), (3, "x" * 500000, 3)], "doc_id long, text string, tree int")
+    docs = spark.createDataFrame([(None, None, 1), (1, "", 2), (1, "", 2), (2, "word. " * 100000, 3), (3, "x" * 500000, 3)], "doc_id long, text string, fingerprint int")
     got = fp.fingerprint_documents(docs).collect()
     assert len(got) == 5 and len({r.fingerprint for r in got if r.doc_id in (None, 1)}) == 1
     assert fp.fingerprint_documents(docs.limit(0)).count() == 0
