@@ -6,12 +6,17 @@ divided by a width; near vectors often share it.  Vectors that share a key in
 any of the tables are compared exactly.  A pair counts where it first meets, so
 links are counted without making a row for each pair.
 
+The more vectors have a label, the more projections make up a key, so that few
+vectors meet by chance, and the more tables there are, so that near ones still
+meet.  Only keys are shuffled for every table; vectors follow where keys meet.
+
 Equal vectors are compared as one.  A bucket with more than ``BLOCK`` vectors is
 cut into blocks and each pair of blocks is a task's work of its own.
 """
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -24,24 +29,45 @@ from tabprep.llm.components import smallest_ids
 from tabprep.llm.storage import save
 
 SEED = 7
-#: With these, a pair at cosine 0.93 shares a key with probability 0.99 and one at 0.97 with 0.9999.
-TABLES, PROJECTIONS, WIDTH = 24, 16, 3.0
+WIDTH = 3.0
+#: Probability that a pair right at the threshold shares a key; nearer pairs do so more often.
+RECALL = 0.99
+#: Unrelated vectors of its label that a vector meets in a table, on average.
+CHANCE = 1 / 16
+#: Projected numbers held at once.
+CELLS = 1 << 22
 #: Vectors of a bucket that are compared at once; rows of a task's group.
 BLOCK, GROUP = 2048, 8192
 
 
+def _agreement(distance: float) -> float:
+    """Probability that two vectors at a distance fall into the same cell of a projection."""
+    x = WIDTH / distance
+    return math.erf(x / math.sqrt(2)) - math.sqrt(2 / math.pi) / x * (1 - math.exp(-x * x / 2))
+
+
+def table_shape(rows: int, threshold: float) -> tuple[int, int]:
+    """Tables, and projections in each, for labels of up to ``rows`` vectors."""
+    near = _agreement(math.sqrt(max(2 - 2 * threshold, 1e-6)))
+    projections = max(1, math.ceil(math.log(max(rows / CHANCE, 1)) / -math.log(_agreement(math.sqrt(2)))))
+    return math.ceil(math.log(1 - RECALL) / math.log1p(-(near**projections))), projections
+
+
 @lru_cache(maxsize=8)
-def _projections(size: int):
+def _projections(size: int, tables: int, projections: int):
     rng = np.random.default_rng([SEED, size])
-    directions = rng.standard_normal((size, TABLES * PROJECTIONS))
-    return directions, rng.uniform(0, WIDTH, TABLES * PROJECTIONS), rng.integers(1, 1 << 62, PROJECTIONS) * 2 + 1
+    directions = rng.standard_normal((size, tables * projections))
+    return directions, rng.uniform(0, WIDTH, tables * projections), rng.integers(1, 1 << 62, projections) * 2 + 1
 
 
-def table_keys(vectors: np.ndarray) -> np.ndarray:
+def table_keys(vectors: np.ndarray, tables: int, projections: int) -> np.ndarray:
     """A 32-bit key for each vector (of length 1) and table."""
-    directions, shift, mix = _projections(vectors.shape[1])
-    cells = np.floor((vectors @ directions + shift) / WIDTH).astype(np.int64)
-    return ((cells.reshape(len(vectors), TABLES, PROJECTIONS) * mix).sum(2) >> 32).astype(np.int32)
+    directions, shift, mix = _projections(vectors.shape[1], tables, projections)
+    keys, step = np.empty((len(vectors), tables), np.int32), max(1, CELLS // len(shift))
+    for i in range(0, len(vectors), step):
+        cells = np.floor((vectors[i : i + step] @ directions + shift) / WIDTH).astype(np.int64)
+        keys[i : i + step] = (cells.reshape(-1, tables, projections) * mix).sum(2) >> 32
+    return keys
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -51,13 +77,13 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _hash(batches):
+def _hash(batches, tables: int, projections: int):
     for batch in batches:
         sizes = pc.list_value_length(batch.column("vector")).to_numpy(zero_copy_only=False)
         for size in np.unique(sizes):
             part = batch.filter(pa.array(sizes == size))
-            keys = table_keys(_units(part.column("vector")))
-            yield part.append_column("keys", pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), TABLES).cast(pa.list_(pa.int32())))
+            keys = table_keys(_units(part.column("vector")), tables, projections)
+            yield part.append_column("keys", pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), tables).cast(pa.list_(pa.int32())))
 
 
 class _Unions(dict):
@@ -90,7 +116,7 @@ def _compare(rows: pa.Table, threshold: float) -> pa.Table:
         near = np.einsum("ij,ij->i", units[a], units[b]) >= threshold
         near &= (low[a] == high[a]) | (block[a] != block[b])
         a, b = a[near], b[near]
-        before = ((keys[a] == keys[b]) & (np.arange(TABLES) < table[a, None])).any(1)
+        before = ((keys[a] == keys[b]) & (np.arange(keys.shape[1]) < table[a, None])).any(1)
         a, b = a[~before], b[~before]
         links += np.bincount(a, copies[b], len(new)).astype(np.int64) + np.bincount(b, copies[a], len(new)).astype(np.int64)
         apart = group[a] != group[b]
@@ -115,13 +141,15 @@ def _compare(rows: pa.Table, threshold: float) -> pa.Table:
 
 def _meetings(hashed: DataFrame) -> DataFrame:
     """A row for each vector, table and pair of blocks in which it is compared, with its task's group."""
-    placed = hashed.select("*", F.posexplode("keys").alias("table", "key"))
-    large = placed.groupBy("table", "key", "kind").count().where(F.col("count") > BLOCK)
-    blocks = F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1)).cast("int")
-    groups = max(1, hashed.count() * TABLES // GROUP)
+    bucket = ["table", "key", "kind"]
+    placed = hashed.select("node", "kind", F.posexplode("keys").alias("table", "key"))
+    shared = placed.groupBy(*bucket).count().where("count > 1")
+    shared = save(shared.select(*bucket, F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"), "count"), "shared-buckets")
+    groups = max(1, (shared.agg(F.sum(F.col("count") * F.col("blocks"))).first()[0] or 0) // GROUP)
     return (
-        placed.join(save(large, "large-buckets"), ["table", "key", "kind"], "left")
-        .withColumn("blocks", blocks)
+        placed.join(shared.drop("count"), bucket)
+        .drop("kind")
+        .join(hashed, "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("node", "kind", "copies", "vector", "keys", "table", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
@@ -133,12 +161,15 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     """``id_col``, ``n_links`` and ``component_id`` for each row of ``vectors``.
 
     Rows link if their labels are equal and not null and their cosine, in double
-    precision, is at least ``threshold`` (0.93 or more; below it the tables
-    miss many pairs).  Vectors of different sizes, and vectors that are null,
+    precision, is at least ``threshold``, above 0 and at most 1; the lower it is,
+    the more tables are needed.  A pair is found with probability ``RECALL`` or
+    more.  Vectors of different sizes, and vectors that are null,
     empty or zero or hold null or non-finite numbers, link with nothing.
     ``component_id`` is the smallest id that links reach.  Repeated rows are
     vectors of their own.  Other columns are not read.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
     vector = F.col("vector")
     sound = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.coalesce(F.col("label").isNotNull() & F.forall(vector, sound) & F.exists(vector, lambda x: x != 0), F.lit(False))
@@ -149,7 +180,9 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     nodes = save(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")  # numbers stay as written
 
     source = nodes.select("node", "kind", "copies", "vector")
-    hashed = save(source.mapInArrow(_hash, source.withColumn("keys", F.array().cast("array<int>")).schema), "vector-keys")
+    most = nodes.groupBy("kind").count().agg(F.max("count")).first()[0] or 1
+    tables, projections = table_shape(most, threshold)
+    hashed = save(source.mapInArrow(lambda batches: _hash(batches, tables, projections), source.withColumn("keys", F.array().cast("array<int>")).schema), "vector-keys")
     found = save(_meetings(hashed).groupBy("part").applyInArrow(lambda rows: _compare(rows, threshold), "a long, b long, n long"), "vector-links")
     counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("linked"))
     ids = smallest_ids(nodes.select("node", "first"), found.where("b is not null").select("a", "b"))

@@ -1,6 +1,7 @@
 """Vector links against brute force over all pairs."""
 
 import numpy as np
+import pytest
 from brute_force import components
 
 from tabprep.llm import near_vectors
@@ -39,6 +40,27 @@ def test_links_and_groups(spark):
     assert all(g[1] <= w[1] for g, w in zip(got, want))
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.93, 0.98])
+def test_chance_meetings_stay_level_and_near_vectors_meet(threshold):
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    for rows in (2000, 20000):
+        tables, projections = near_vectors.table_shape(rows, threshold)
+        vectors = unit(rng.standard_normal((rows, 64)))
+        keys = near_vectors.table_keys(vectors, tables, projections)
+        pairs = sum(int((n * (n - 1)).sum()) for n in (np.unique(k, return_counts=True)[1] for k in keys.T))
+        assert pairs / rows / tables < 2 * near_vectors.CHANCE
+        across = rng.standard_normal(vectors.shape)
+        across = unit(across - (across * vectors).sum(1, keepdims=True) * vectors)
+        other = near_vectors.table_keys(threshold * vectors + np.sqrt(1 - threshold**2) * across, tables, projections)
+        assert (keys == other).any(1).mean() > 0.98
+
+
+def test_threshold_must_be_a_cosine_above_zero(spark):
+    with pytest.raises(ValueError):
+        near_vectors.near_vectors(spark.createDataFrame([], KIND), threshold=0.0)
+
+
 def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     rng = np.random.default_rng(2)
     rows = [(i, (np.ones(8) + 0.02 * rng.standard_normal(8)).tolist(), 1, 0) for i in range(100)]
