@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tabprep.plans import customers, flowers, properties, property_sales, sales_models
+from tabprep.plans import comparable_sales, customers, flowers, properties, property_sales, sales_models
 from tabprep.plans.sql import read_sql
 
 from oracle import assert_same_rows
@@ -45,6 +45,7 @@ CASES = {
     "join_coverage": property_sales.join_coverage_sales,
     "sold_unsold_homes": sales_models.compare_sold_unsold_homes,
     "city_logerror_before_sale": sales_models.city_logerror_before_sale,
+    "nearest_sales": comparable_sales.nearest_sales,
     "split_sizes": property_sales.split_sizes_prepared,
     "remaining_nulls": property_sales.remaining_nulls_prepared,
     "logerror_box_by_fips": property_sales.logerror_box_by_fips,
