@@ -5,8 +5,9 @@ cells.  Cells that hold subjects are paired with cells that hold candidates, fro
 the whole cube downwards.  At each level a subject cell keeps only the candidate
 cells that can hold one of its nearest: those not farther away than the distance
 within which others surely hold enough.  Once few candidates are left for a cell,
-each of its subjects ranks them.  Subjects meet these short lists, never all
-candidates, and neither a dense city nor a remote home needs a search radius.
+its subjects and these candidates meet in one group, which ranks them.  Subjects
+are sent once and never meet all candidates, and neither a dense city nor a
+remote home needs a search radius.
 """
 
 from __future__ import annotations
@@ -14,17 +15,26 @@ from __future__ import annotations
 from functools import reduce
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tabprep.session import materialize
 
 EARTH_RADIUS_KM = 6371.0
 #: Each level cuts a cell's sides in half; cells of the last one are 20 cm wide.
 LAST_LEVEL, STEP = 26, 1
-#: Candidates that are few enough to be ranked for each subject of a cell.
-FEW = 250
+#: Candidates that are few enough to meet the subjects of a cell in one group.
+FEW = 20_000
+#: Subjects of a cell that a group takes; more are dealt out to several.
+MANY = 100_000
+#: Subjects close together that are compared with the same candidates.
+TOGETHER = 128
 AXES = ("x", "y", "z")
+S, C = [f"s{a}" for a in AXES], [f"c{a}" for a in AXES]
 
 
 def _placed(points: DataFrame, latitude: str, longitude: str) -> DataFrame:
@@ -55,40 +65,84 @@ def _first_pairs(places: DataFrame) -> tuple[int, DataFrame]:
     return level, places.sparkSession.createDataFrame([*product(*at(level), *at(level))], ", ".join(f"{n} long" for n in names))
 
 
+def _inside(places: DataFrame, cells: DataFrame, names: list[str]) -> DataFrame:
+    """The places in some of the cells, which are far fewer than places."""
+    return places.join(F.broadcast(cells.select(*names).distinct()), names)
+
+
+def _apart(a: str, b: str) -> tuple[Column, Column]:
+    """Squared distances between two boxes, in cells of the last level: at least and at most."""
+    ways = [(F.col(f"{a}to_{x}") - F.col(f"{b}from_{x}"), F.col(f"{b}to_{x}") - F.col(f"{a}from_{x}")) for x in AXES]
+    square = lambda d: d * d
+    near = sum((square(F.greatest(-one - 1, -other - 1, F.lit(0))) for one, other in ways), F.lit(0))
+    return near, sum((square(F.greatest(one, other) + 1) for one, other in ways), F.lit(0))
+
+
 def _finer(pairs: DataFrame, subjects: DataFrame, candidates: DataFrame, level: int, k: int) -> DataFrame:
-    """The pairs' cells cut into those of ``level``, without pairs that can't matter; ``few`` marks finished cells."""
-    s, c = [f"s{a}" for a in AXES], [f"c{a}" for a in AXES]
+    """The pairs' cells cut into those of ``level``, without pairs that can't matter; ``few`` marks finished cells.
+
+    ``reach`` is the squared distance within which each place of the subjects'
+    cell surely has ``k`` candidates, null if there are fewer.
+    """
     above = lambda names: [f"above_{n}" for n in names]
-    rename = pairs.select(*[F.col(n).alias(f"above_{n}") for n in s + c])
-    own = subjects.select(*_cell(level, "s")).distinct().select("*", *_parent("s"))
-    theirs = candidates.groupBy(*_cell(level, "c")).agg(F.count("*").alias("n")).select("*", *_parent("c"))
-    # Squared distances in cells: between the nearest and between the farthest corners.
-    apart = [F.abs(F.col(f"s{a}") - F.col(f"c{a}")) for a in AXES]
-    square = lambda d: d * d
-    cut = rename.join(own, above(s)).join(theirs, above(c)).select(
-        *s, *c, "n",
-        sum((square(F.greatest(d - 1, F.lit(0))) for d in apart), F.lit(0)).alias("near"),
-        sum((square(d + 1) for d in apart), F.lit(0)).alias("far"),
-    )
-    cell = Window.partitionBy(*s)
-    within = F.sum("n").over(cell.orderBy("far"))
+    rename = pairs.select(*[F.col(n).alias(f"above_{n}") for n in S + C])
+
+    def held(places: DataFrame, prefix: str, names: list[str]) -> DataFrame:
+        """Cells with the number of their places and the box that these fill."""
+        places = _inside(places.select(*AXES, *_cell(level, prefix)).select("*", *_parent(prefix)), rename, above(names))
+        box = [f(a).alias(f"{prefix}{end}_{a}") for a in AXES for end, f in (("from", F.min), ("to", F.max))]
+        return places.groupBy(*names, *above(names)).agg(F.count("*").alias(f"{prefix}n"), *box)
+
+    near, far = _apart("s", "c")
+    cut = rename.join(held(subjects, "s", S), above(S)).join(held(candidates, "c", C), above(C)).withColumns({"near": near, "far": far})
+    cell = Window.partitionBy(*S)
+    within = F.sum("cn").over(cell.orderBy("far"))
     reach = F.min(F.when(F.col("within") >= k, F.col("far"))).over(cell)
     kept = cut.withColumn("within", within).withColumn("reach", reach).where("reach is null or near <= reach")
-    return kept.select(*s, *c, (F.sum("n").over(cell) <= FEW).alias("few"))
-
-
-def _ranked(pairs: DataFrame, subjects: DataFrame, candidates: DataFrame, level: int, key: str, k: int) -> DataFrame:
-    """Each subject of the pairs' cells with its nearest candidates, in order."""
-    s, c = [f"s{a}" for a in AXES], [f"c{a}" for a in AXES]
-    lists = candidates.select("candidate", "lat", "lon", *_cell(level, "c")).join(pairs.select(*s, *c), c)
-    lists = lists.groupBy(*s).agg(F.collect_list(F.struct("candidate", "lat", "lon")).alias("around"))
-    half = lambda a, b: F.pow(F.sin((a - b) / 2), F.lit(2))
-    chord = lambda p: half(p["lat"], F.col("lat")) + F.cos(p["lat"]) * F.cos(F.col("lat")) * half(p["lon"], F.col("lon"))
-    km = lambda p: 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(chord(p)), F.lit(1.0)))
-    others = F.filter("around", lambda p: p["candidate"][key] != F.col(key))
-    ranked = F.slice(F.sort_array(F.transform(others, lambda p: F.struct(km(p).alias("distance_km"), p["candidate"].alias("candidate")))), 1, k)
-    found = subjects.select(key, "lat", "lon", *_cell(level, "s")).join(lists, s)
-    return found.select(key, F.posexplode(ranked).alias("place", "found")).select(key, (F.col("place") + 1).alias("rank"), "found.distance_km", "found.candidate")
+    box = [f"s{end}_{a}" for a in AXES for end in ("from", "to")]
+    return kept.select(*S, *C, *box, "reach", F.ceil(F.col("sn") / MANY).alias("parts"), (F.sum("cn").over(cell) <= FEW).alias("few"))
+
+
+def _met(pairs: DataFrame, subjects: DataFrame, candidates: DataFrame, level: int, key: str) -> tuple[DataFrame, DataFrame]:
+    """The subjects of the pairs' cells, and the candidates near enough to each cell, with their group."""
+    group = [F.lit(level).alias("level"), *S]
+    here = subjects.select(key, "lat", "lon", *_cell(level, "s")).join(F.broadcast(pairs.select(*S, "parts").distinct()), S)
+    here = here.select(*group, F.pmod(F.xxhash64(key), "parts").alias("part"), key, "lat", "lon")
+    point = [F.col(a).alias(f"c{end}_{a}") for a in AXES for end in ("from", "to")]
+    there = _inside(candidates.select("candidate", "lat", "lon", *point, *_cell(level, "c")), pairs, C).join(pairs, C)
+    there = there.where(F.col("reach").isNull() | (_apart("s", "c")[0] <= F.col("reach")))
+    return here, there.select(*group, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "candidate", "lat", "lon")
+
+
+def _on_globe(places: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lat, lon = (places[c].to_numpy() for c in ("lat", "lon"))
+    return lat, lon, np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def _rank(subjects: pa.Table, candidates: pa.Table, key: str, k: int) -> pa.Table:
+    """Each subject of a group with its nearest candidates, in order."""
+    candidates = candidates.take(pc.sort_indices(pc.struct_field(candidates["candidate"], key)))  # equal distances keep this order
+    own = pc.index_in(subjects[key], pc.struct_field(candidates["candidate"], key)).fill_null(-1).to_numpy()
+    (lat, lon, at), (other_lat, other_lon, others) = _on_globe(subjects), _on_globe(candidates)
+    # Subjects in strips along the parallels, so that those that follow each other are close together.
+    strip = np.argsort(np.argsort(lat)) // max(1, int((len(lat) * TOGETHER) ** 0.5))
+    order, found = np.lexsort((lon, strip)), []
+    for some in np.split(order, range(TOGETHER, len(order), TOGETHER)) if len(others[0]) else []:
+        low, high = at[:, some].min(1)[:, None], at[:, some].max(1)[:, None]
+        near = (np.maximum(np.maximum(low - others, others - high), 0) ** 2).sum(0)
+        far = (np.maximum(others - low, high - others) ** 2).sum(0)
+        reach = np.partition(far, k)[k] if len(far) > k else np.inf  # one more, since a subject may be among them
+        close = np.flatnonzero(near <= (reach**0.5 + 1e-12) ** 2)
+        half = lambda a, b: np.sin((a[close] - b[some, None]) / 2) ** 2
+        chord = half(other_lat, lat) + np.cos(other_lat[close]) * np.cos(lat[some, None]) * half(other_lon, lon)
+        km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(np.sqrt(chord), 1))
+        km[close == own[some, None]] = np.inf
+        first = np.argsort(km, 1, kind="stable")[:, :k]
+        km = np.take_along_axis(km, first, 1)
+        row, place = np.nonzero(km < np.inf)
+        found.append((some[row], place + 1, km[row, place], close[first[row, place]]))
+    row, rank, km, which = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
+    return pa.table({key: subjects[key].take(row), "rank": rank.astype(np.int32), "distance_km": km.astype(float), "candidate": candidates["candidate"].take(which)})
 
 
 def nearest(subjects: DataFrame, candidates: DataFrame, key: str, k: int, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
@@ -112,14 +166,16 @@ def nearest(subjects: DataFrame, candidates: DataFrame, key: str, k: int, latitu
     candidates = materialize(places.drop(latitude, longitude).withColumn("nth", first).where(F.col("nth") <= k + 1).drop("nth"))
 
     start, open_pairs = _first_pairs(subjects.select(*AXES).union(candidates.select(*AXES)))
-    answers = []
+    met = []
     for level in range(start + STEP, LAST_LEVEL + 1, STEP):
         pairs = materialize(_finer(open_pairs, subjects, candidates, level, k + 1))
         done = F.col("few") | F.lit(level == LAST_LEVEL)
         finished, left = pairs.agg(F.count_if(done), F.count_if(~done)).first()
         if finished or not left:
-            answers.append(_ranked(pairs.where(done), subjects, candidates, level, key, k))
+            met.append(_met(pairs.where(done), subjects, candidates, level, key))
         if not left:
             break
         open_pairs = pairs.where(~done)
-    return reduce(DataFrame.unionByName, answers)
+    here, there = (reduce(DataFrame.unionByName, side).groupBy("level", *S, "part") for side in zip(*met))
+    kinds = [subjects.schema[key], StructField("rank", IntegerType()), StructField("distance_km", DoubleType()), candidates.schema["candidate"]]
+    return here.cogroup(there).applyInArrow(lambda a, b: _rank(a, b, key, k), StructType(kinds))

@@ -57,3 +57,19 @@ def test_odd_rows(spark):
     check(spark, same, [(1, 0.0, 0.0)])
     check(spark, same, [])
     check(spark, [], same)
+
+
+def test_cells_are_few_beside_places(spark, monkeypatch):
+    sizes, keep = [], nn.materialize
+
+    def counted(df):
+        kept = keep(df)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(nn, "materialize", counted)
+    monkeypatch.setattr(nn, "MANY", 500)  # so that subjects of a cell are in several groups
+    rng = np.random.default_rng(6)
+    rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(np.array([34.0, -118.0]) + rng.uniform(0, 1, (3000, 2)))]
+    check(spark, rows, rows[::2])
+    assert sizes[:2] == [3000, 1500] and sum(sizes[2:]) < 300
