@@ -42,6 +42,8 @@ SPARE = 0.1
 COMMON = 1000
 #: Tokens and texts that a task sorts at once, and tokens in a group.
 TOKENS, TEXTS, GROUP = 1 << 21, 1 << 15, 3 << 20
+#: Tokens of a group that are unpacked at once, besides their distinct pairs.
+PLACES = 1 << 18
 #: Rows that a group returns at once.
 ROWS = 100_000
 PACKED = ("words", "pairs", "befores", "places", "texts", "repeated", "further")
@@ -173,6 +175,37 @@ SUMS = ["n_tokens", "n_known", "base", "score", *(f"seen{r}" for r in range(1, D
 FOUND = "text long, word long, before long, n long, word_n long, sums array<double>"
 
 
+def _joined(packed: pa.Table, column: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.column(column).to_pylist()), kind)
+
+
+def _places(packed: pa.Table) -> tuple[np.ndarray, ...]:
+    """Where the packed pairs stand.
+
+    Returns the texts; for each place its text among these and 1 if it is learnt
+    from; how many places each pair has; and which places stand for how many
+    further occurrences.
+    """
+    number = _joined(packed, "texts", "<u2")
+    ends = np.cumsum([b.as_buffer().size // 2 for b in packed.column("texts")])
+    # Texts are numbered from each packed row's first one on.
+    held = np.maximum.reduceat(number, np.append(0, ends[:-1])) // 2 + np.int64(1)
+    begins = np.cumsum(held) - held
+    texts = np.repeat(packed.column("first").to_numpy() - begins, held) + np.arange(held.sum())
+    text = (number >> 1) + np.repeat(begins.astype(np.int32), np.diff(ends, prepend=0))
+    repeated = _joined(packed, "repeated", "<u4") + np.repeat(np.append(0, ends[:-1]), [b.as_buffer().size // 4 for b in packed.column("repeated")])
+    return texts, text, number & 1, _joined(packed, "places", "<u4").astype(np.int32), repeated, _joined(packed, "further", "<u4").astype(np.int64)
+
+
+def _learnt(packed: pa.Table) -> np.ndarray:
+    """Training tokens of each packed pair."""
+    _, _, learn, places, repeated, further = _places(packed)
+    ends = np.cumsum(places, dtype=np.int64)
+    learnt = np.add.reduceat(learn, ends - places, dtype=np.int32)
+    np.add.at(learnt, np.searchsorted(ends, repeated, "right"), further * learn[repeated])
+    return learnt
+
+
 def _score(packed: pa.Table, unigram, common: dict[int, int], common_pairs: dict[int, int]) -> Iterator[pa.RecordBatch]:
     """Counts pairs and sums what the texts' tokens give.
 
@@ -180,26 +213,24 @@ def _score(packed: pa.Table, unigram, common: dict[int, int], common_pairs: dict
     ``n`` and that of the word), sums for each text, each text's pairs that training lacks (``text``,
     ``before``, ``n`` tokens), and texts' ids.
     """
-    joined = lambda c, kind: np.frombuffer(b"".join(packed.column(c).to_pylist()), kind)
-    word, before = np.repeat(joined("words", "<i8"), joined("pairs", "<u4")), joined("befores", "<i8")
-    places, number = joined("places", "<u4").astype(np.int32), joined("texts", "<u2")
-    # Tokens' texts are numbered within the group, from each packed row's first text on.
-    ends = np.cumsum([len(t) // 2 for t in packed.column("texts").to_pylist()])
-    held = np.maximum.reduceat(number, np.append(0, ends[:-1])) // 2 + np.int64(1)
-    begins = np.cumsum(held) - held
-    texts = np.repeat(packed.column("first").to_numpy() - begins, held) + np.arange(held.sum())
-    text = (number >> 1) + np.repeat(begins.astype(np.int32), np.diff(ends, prepend=0))
-    repeated = joined("repeated", "<u4") + np.repeat(np.append(0, ends[:-1]), [len(t) // 4 for t in packed.column("repeated").to_pylist()])
-    further = joined("further", "<u4").astype(np.int64)
-    pair_ends = np.cumsum(places, dtype=np.int64)
-    learnt = np.add.reduceat(number & 1, pair_ends - places, dtype=np.int64)  # training tokens of each packed pair
-    np.add.at(learnt, np.searchsorted(pair_ends, repeated, "right"), further * (number[repeated] & 1))
-    order = np.lexsort((before, word))
-    starts = _starts(word[order], before[order])
+    sizes = np.cumsum([b.as_buffer().size // 2 for b in packed.column("texts")])
+    begins = _starts(sizes // PLACES)
+    parts = [packed.slice(a, b - a) for a, b in zip(begins, np.append(begins[1:], len(sizes)))]
+    learnt = np.concatenate([_learnt(p) for p in parts])
+    before = _joined(packed, "befores", "<i8")
+    word = np.repeat(_joined(packed, "words", "<i8"), _joined(packed, "pairs", "<u4"))
+    order = np.lexsort((before, word)).astype(np.int32)
+    word = word[order]
+    before = before[order]
+    starts = _starts(word, before)
+    word = word[starts]
+    before = before[starts]
+    n = np.add.reduceat(learnt[order], starts, dtype=np.int64)
+    del learnt
     pair = np.empty(len(order), np.int32)
     pair[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(order)))
-    n, word, before = np.add.reduceat(learnt[order], starts), word[order][starts], before[order][starts]
-    spread = np.flatnonzero(np.isin(_pair_keys(word, before), np.array([*common_pairs], np.int64)))
+    del order, starts
+    spread = np.flatnonzero(_among(_pair_keys(word, before), np.array([*common_pairs], np.int64)))
     n[spread] = [common_pairs[k] for k in _pair_keys(word[spread], before[spread]).tolist()]
     starts = _starts(word)
     word_n = np.repeat([common.get(w, c) for w, c in zip(word[starts].tolist(), np.add.reduceat(n, starts).tolist())], np.diff(starts, append=len(word)))
@@ -207,20 +238,6 @@ def _score(packed: pa.Table, unigram, common: dict[int, int], common_pairs: dict
     own_pairs = n > 0
     own_pairs[spread] = False
 
-    # Every token gives its own part, and as the word before the next token that one's denominator.
-    own = np.where(n > 0, np.log10(np.maximum(n, 1)), unigram(word_n)) - np.where(word_n > 0, np.log10(word_n + SPARE), 0)
-    gives = {"n_tokens": lambda: np.ones(len(n)), "n_known": lambda: word_n > 0, "base": lambda: np.log10(word_n + 0.1), "score": lambda: own}
-    gives |= {f"seen{r}": lambda r=r: n == r for r in range(1, DISCOUNTED + 1)}
-    pair = np.repeat(pair, places)
-
-    def by_text(given: np.ndarray) -> np.ndarray:
-        return np.bincount(text, given[pair], len(texts)) + np.bincount(text[repeated], given[pair[repeated]] * further, len(texts))
-
-    sums = np.stack([by_text(gives[c]()) for c in SUMS], 1)
-    kept, new = np.flatnonzero(own_pairs), np.flatnonzero(n[pair] == 0)
-    new_n, unseen = np.ones(len(new), np.int64), n[pair[repeated]] == 0
-    new_n[np.searchsorted(new, repeated[unseen])] += further[unseen]
-
     fields = [*(pa.field(c, pa.int64()) for c in ("text", "word", "before", "n", "word_n")), pa.field("sums", pa.list_(pa.float64())), pa.field("id", packed.schema.field("ids").type.value_type)]
 
     def rows(count: int, **columns) -> Iterator[pa.RecordBatch]:
@@ -228,13 +245,36 @@ def _score(packed: pa.Table, unigram, common: dict[int, int], common_pairs: dict
             part = {c: v[at : at + ROWS] for c, v in columns.items()}
             yield pa.RecordBatch.from_arrays([pa.array(part[f.name], f.type) if f.name in part else pa.nulls(min(ROWS, count - at), f.type) for f in fields], [f.name for f in fields])
 
-    yield from rows(len(kept), word=word[kept], before=before[kept], n=n[kept], word_n=word_n[kept])
-    some = np.flatnonzero(sums[:, 0])
-    yield from rows(len(some), text=texts[some], sums=[*sums[some]])
-    yield from rows(len(new), text=texts[text[new]], before=before[pair[new]], n=new_n)
-    for first, ids in zip(packed.column("first").to_pylist(), packed.column("ids").to_pylist()):
-        if ids is not None:
-            yield from rows(len(ids), text=np.arange(first, first + len(ids)), id=ids)
+    for at in range(0, len(n), PLACES):
+        kept = at + np.flatnonzero(own_pairs[at : at + PLACES])
+        yield from rows(len(kept), word=word[kept], before=before[kept], n=n[kept], word_n=word_n[kept])
+    del word, own_pairs
+
+    for part in parts:
+        texts, text, _, places, repeated, further = _places(part)
+        mine, pair = pair[: len(places)], pair[len(places) :]
+        count, word_count = n[mine], word_n[mine]
+        # Every token gives its own part, and as the word before the next token that one's denominator.
+        own = np.where(count > 0, np.log10(np.maximum(count, 1)), unigram(word_count)) - np.where(word_count > 0, np.log10(word_count + SPARE), 0)
+        gives = {"n_tokens": np.ones(len(mine)), "n_known": word_count > 0, "base": np.log10(word_count + 0.1), "score": own}
+        gives |= {f"seen{r}": count == r for r in range(1, DISCOUNTED + 1)}
+
+        def by_text(given: np.ndarray) -> np.ndarray:
+            given = np.repeat(given, places)
+            return np.bincount(text, given, len(texts)) + np.bincount(text[repeated], given[repeated] * further, len(texts))
+
+        sums = np.stack([by_text(gives[c]) for c in SUMS], 1)
+        some = np.flatnonzero(sums[:, 0])
+        yield from rows(len(some), text=texts[some], sums=[*sums[some]])
+
+        unseen = np.repeat(count == 0, places)
+        new, again = np.flatnonzero(unseen), unseen[repeated]
+        new_n = np.ones(len(new), np.int64)
+        new_n[np.searchsorted(new, repeated[again])] += further[again]
+        yield from rows(len(new), text=texts[text[new]], before=np.repeat(before[mine], places)[new], n=new_n)
+    for first, ids in zip(packed.column("first").to_pylist(), packed.column("ids")):
+        if ids.is_valid:
+            yield from rows(len(ids), text=np.arange(first, first + len(ids)), id=ids.as_py())
 
 
 def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,8 +2,11 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +95,20 @@ def test_a_pair_in_all_texts_is_spread(spark, monkeypatch):
     assert len(got) == 600 and {r.n_tokens for r in got} == {52} and sizes.value == 0
 
 
+def test_a_group_takes_little_memory_a_token():
+    rng = np.random.default_rng(3)
+    none, packed = np.zeros(0, np.int64), []
+    for first in range(0, 2000, 200):
+        texts = [((rng.random(600) ** 4 * 50_000).astype(np.int64), i % 10 > 0, pa.scalar(i)) for i in range(first, first + 200)]
+        packed.append(katz._pack(texts, first, 1, none, none))
+    packed = pa.Table.from_batches(packed)
+    tracemalloc.start()
+    tokens = sum(sum(b.column("sums").drop_null().flatten().to_numpy()[:: len(katz.SUMS)]) for b in katz._score(packed, lambda n: np.zeros(len(n)), {}, {}))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tokens == 1_200_000 and peak < 60 * tokens
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     got = katz.score_texts(docs, F.lit(False)).collect()
