@@ -201,7 +201,7 @@ def copied(folder, tmp_path, empty=()):
     where = f"{tmp_path}/tables"
     os.makedirs(where, exist_ok=True)
     for name in ps.SALES_TABLES:
-        shutil.copy(f"{folder}/{name}.parquet", where) if name not in empty else None
+        shutil.copyfile(f"{folder}/{name}.parquet", f"{where}/{name}.parquet") if name not in empty else None
     return where
 
 
